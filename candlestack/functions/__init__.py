@@ -4,6 +4,7 @@ from candlestack.functions.timestamps import (
     epoch_ntz,
     epoch_nanos,
     format_bar_locator,
+    nanos_to_timestamp,
     parse_bar_timestamp,
     resume_point,
     timestamp_format,
@@ -15,6 +16,7 @@ __all__ = [
     "epoch_ntz",
     "epoch_nanos",
     "format_bar_locator",
+    "nanos_to_timestamp",
     "parse_bar_timestamp",
     "resume_point",
     "timestamp_format",

@@ -16,8 +16,9 @@ def nan_null(x: str) -> str:
     return f"CASE WHEN lower(CAST({x} AS VARCHAR)) IN ('nan', '-nan') THEN NULL ELSE {x} END"
 
 
-# minute_bars with NaN as null, the parsed bar time and the class of each row.
-CLASSIFIED_BARS_CTE = f"""
+# Rows of a minute table with NaN as null, the parsed bar time and the class of each row.
+def classified_cte(source: str = "minute_bars") -> str:
+    return f"""
 nn AS (
   SELECT symbol, line_no, ts,
     {nan_null('open')} AS open,
@@ -27,7 +28,7 @@ nn AS (
     volume,
     {nan_null('amount')} AS amount,
     load_run
-  FROM minute_bars
+  FROM {source}
 ), classified AS (
   SELECT *, {BAR_TS_SQL} AS bar_ts,
     CASE
@@ -43,6 +44,9 @@ nn AS (
 )"""
 
 
+CLASSIFIED_BARS_CTE = classified_cte()
+
+
 def round_sql(x: str) -> str:
     """Cents with exact halves to even after an eight-decimal snap."""
     return f"round_even(round_even(({x}) * 1e8, 0) / 1e6, 0) / 100"
@@ -85,3 +89,37 @@ daily_raw AS (
 ) + """
   FROM smas s JOIN emas e USING (symbol, trade_date)
 )"""
+
+
+# Rows of the current category document, one per (exchange, category).
+CATEGORIES_CTE = r"""
+doc AS (
+  SELECT CAST(regexp_replace(regexp_replace(body, '//[^\n]*', '', 'g'), ',(\s*[}\]])', '\1', 'g') AS JSON) AS j
+  FROM category_docs WHERE file_name = 'stock_category.json5'
+), doc_ex AS (
+  SELECT unnest(json_keys(j)) AS exchange, j FROM doc
+), doc_cat AS (
+  SELECT exchange, unnest(json_keys(json_extract(j, '$."' || exchange || '"'))) AS category, j FROM doc_ex
+), categories AS (
+  SELECT exchange, category,
+    json_extract_string(j, '$."' || exchange || '"."' || category || '"') AS category_name
+  FROM doc_cat
+)"""
+
+# union_listings and the tracked universe with its position.
+UNIVERSE_CTE = CATEGORIES_CTE + r""", unioned AS (
+  SELECT listing_id, exchange, kind, code, name, category, listing_seq,
+    CAST(CASE WHEN kind = 'stock' AND exchange = 'TSE' THEN 0
+              WHEN kind = 'stock' AND exchange = 'OTC' THEN 1
+              WHEN kind = 'index' AND code = '001' THEN 2 END AS INTEGER) AS source_rank
+  FROM listings
+), excluded AS (
+  SELECT DISTINCT exchange, category FROM categories WHERE category_name = '期權'
+), universe AS (
+  SELECT u.listing_id, u.exchange, u.kind, u.code, u.name, u.category, u.source_rank, u.listing_seq,
+    row_number() OVER (ORDER BY u.code, u.source_rank, u.listing_seq, u.listing_id) AS position
+  FROM unioned u
+  WHERE u.source_rank = 2
+     OR (u.source_rank IN (0, 1) AND regexp_full_match(u.code, '[0-9]+')
+         AND NOT EXISTS (SELECT 1 FROM excluded e WHERE e.exchange = u.exchange AND e.category = u.category))
+)"""
