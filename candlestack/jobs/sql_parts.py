@@ -123,3 +123,69 @@ UNIVERSE_CTE = CATEGORIES_CTE + r""", unioned AS (
      OR (u.source_rank IN (0, 1) AND regexp_full_match(u.code, '[0-9]+')
          AND NOT EXISTS (SELECT 1 FROM excluded e WHERE e.exchange = u.exchange AND e.category = u.category))
 )"""
+
+
+def batch_status_sql() -> str:
+    """Status of a fetch_batches row; the first matching rule wins."""
+    return """CASE
+      WHEN NOT coalesce(len(open) = len(ts) AND len(high) = len(ts) AND len(low) = len(ts)
+                        AND len(close) = len(ts) AND len(volume) = len(ts)
+                        AND (amount IS NULL OR len(amount) = len(ts)), false) THEN 'unequal_lengths'
+      WHEN len(ts) = 0 THEN 'empty'
+      WHEN amount IS NULL THEN 'missing_column'
+      ELSE 'ok' END"""
+
+
+def unnest_sql(source: str) -> str:
+    """Bars of the usable batches of ``source``, one per array position."""
+    return f"""SELECT batch_id, run_id, symbol, i - 1 AS pos, ts[i] AS ts_nanos,
+    make_timestamp(ts[i] // 1000) AS bar_ts,
+    {nan_null('open[i]')} AS open, {nan_null('high[i]')} AS high, {nan_null('low[i]')} AS low,
+    {nan_null('close[i]')} AS close, volume[i] AS volume, {nan_null('amount[i]')} AS amount
+  FROM (SELECT *, unnest(range(1, len(ts) + 1)) AS i FROM {source}
+        WHERE len(open) = len(ts) AND len(high) = len(ts) AND len(low) = len(ts)
+          AND len(close) = len(ts) AND len(volume) = len(ts)
+          AND (amount IS NULL OR len(amount) = len(ts)))"""
+
+
+# The default run, the plan of its tracked codes, its chosen responses, selected bars and new lines.
+RUN_CTE = UNIVERSE_CTE + f""", run AS (
+  SELECT run_id, started_at FROM fetch_runs
+  WHERE started_at >= TIMESTAMP '2026-12-17 00:00:00' ORDER BY started_at, run_id LIMIT 1
+), marks AS (
+  SELECT symbol, max(bar_ts) AS last_ts, max(line_no) AS max_line_no, count(*) AS lines
+  FROM (SELECT symbol, line_no, {BAR_TS_SQL} AS bar_ts FROM minute_bars) GROUP BY symbol
+), resumed AS (
+  SELECT c.code AS symbol, m.last_ts, m.max_line_no,
+    coalesce(CAST(CAST(m.last_ts AS DATE) + 1 AS TIMESTAMP) + INTERVAL 8 HOUR, TIMESTAMP '2018-12-07 00:00:00') AS resume_at
+  FROM (SELECT DISTINCT code FROM universe) c LEFT JOIN marks m ON m.symbol = c.code
+), plan AS (
+  SELECT symbol, CAST(resume_at AS DATE) AS start_date, CAST((SELECT started_at FROM run) AS DATE) AS end_date,
+    CASE WHEN last_ts IS NULL THEN 'full' WHEN resume_at >= (SELECT started_at FROM run) THEN 'skip'
+         ELSE 'append' END AS action,
+    max_line_no
+  FROM resumed
+), statused AS (
+  SELECT *, {batch_status_sql()} AS status FROM fetch_batches
+), chosen AS (
+  SELECT * EXCLUDE (r) FROM (
+    SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY received_at, batch_id) AS r
+    FROM statused WHERE status = 'ok' AND run_id = (SELECT run_id FROM run)
+  ) WHERE r = 1
+), chosen_bars AS ({unnest_sql('chosen')}
+), selected AS (
+  SELECT b.*, p.action, p.max_line_no FROM chosen_bars b JOIN plan p USING (symbol)
+  WHERE p.action <> 'skip' AND CAST(b.bar_ts AS DATE) BETWEEN p.start_date AND p.end_date
+), new_lines AS (
+  SELECT symbol,
+    CASE WHEN action = 'append' THEN coalesce(max_line_no, 1) ELSE 1 END
+      + row_number() OVER (PARTITION BY symbol ORDER BY bar_ts, pos, batch_id) AS line_no,
+    CAST(ts_nanos AS VARCHAR) AS ts, open, high, low, close, volume, amount,
+    (SELECT run_id FROM run) AS load_run, action
+  FROM selected
+), updated AS (
+  SELECT symbol, line_no, ts, open, high, low, close, volume, amount, load_run FROM minute_bars
+  WHERE symbol NOT IN (SELECT symbol FROM new_lines WHERE action = 'full')
+  UNION ALL
+  SELECT symbol, line_no, ts, open, high, low, close, volume, amount, load_run FROM new_lines
+)"""

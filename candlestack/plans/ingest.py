@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from candlestack.functions.timestamps import DEFAULT_START
 from candlestack.operators.incremental import (
+    RESPONSES_START,
+    ntz_literal,
     plan_incremental_fetch,
     SELECTED_COLUMNS,
     high_water_marks,
@@ -53,7 +55,27 @@ def plan_run(
     return marks, plan
 
 
-def ingest_minute_bars(
+@dataclass
+class PreparedRun:
+    """A run's plan and new lines, staged before the store is changed."""
+
+    run_id: int
+    as_of: dt.datetime
+    plan: DataFrame
+    lines: DataFrame
+
+    @property
+    def created(self) -> DataFrame:
+        """New lines of symbols planned ``full``: their whole new history."""
+        return self.lines.filter(F.col("action") == "full").select(*MINUTE_BAR_COLUMNS)
+
+    @property
+    def appended(self) -> DataFrame:
+        """New lines of symbols planned ``append``."""
+        return self.lines.filter(F.col("action") == "append").select(*MINUTE_BAR_COLUMNS)
+
+
+def prepare_run(
     store: MinuteStore,
     batches: DataFrame,
     listings: DataFrame,
@@ -61,34 +83,62 @@ def ingest_minute_bars(
     run_id: int,
     as_of: dt.datetime,
     work_dir: str,
-    symbol_map_path: str | None = None,
     default_start: dt.date = DEFAULT_START,
-) -> IngestResult:
-    """Apply one run's delivered bars to the store.
+) -> PreparedRun:
+    """Plan the run and number its new lines, staged under ``work_dir``.
 
-    The plan and the new lines are staged under ``work_dir`` before anything
-    is written, because they are computed from the store they change.  Then
-    symbols planned ``full`` get their history replaced and symbols planned
-    ``append`` get lines added after their stored ones.  Planning from the
-    store makes a repeated or restarted run write nothing twice: a symbol
-    that already received its lines is current or has no bars in range.
+    Both are computed from the store they will change, so they are written
+    out before anything touches the store.
     """
-    symbol_map = None
-    if symbol_map_path is not None:
-        symbol_map = export_symbol_map(symbol_name_map(listings), symbol_map_path)
     marks, plan = plan_run(store, listings, category_docs, as_of, default_start)
     marks = stage(marks, f"{work_dir}/marks")
     plan = stage(plan, f"{work_dir}/plan")
     selected = select_planned_bars(batches, plan, run_id)
     lines = stage(new_stored_lines(selected, marks, run_id), f"{work_dir}/lines")
-    summary = update_summary(plan, lines.select("symbol"))
-    created = lines.filter(F.col("action") == "full").select(*MINUTE_BAR_COLUMNS)
-    appended = lines.filter(F.col("action") == "append").select(*MINUTE_BAR_COLUMNS)
+    return PreparedRun(run_id, as_of, plan, lines)
+
+
+def apply_created(store: MinuteStore, run: PreparedRun) -> None:
+    """Replace the history of the run's ``full`` symbols with their new lines."""
+    created = run.created
     if not created.isEmpty():
         store.replace_symbols(created)
+
+
+def apply_appended(store: MinuteStore, run: PreparedRun) -> None:
+    """Add the run's new lines after the stored lines of its ``append`` symbols."""
+    appended = run.appended
     if not appended.isEmpty():
         store.append(appended)
-    return IngestResult(run_id, as_of, plan, lines.select(*MINUTE_BAR_COLUMNS), summary, symbol_map)
+
+
+def ingest_minute_bars(
+    store: MinuteStore,
+    batches: DataFrame,
+    listings: DataFrame,
+    category_docs: DataFrame,
+    run_id: int,
+    as_of: dt.datetime,
+    work_dir: str,
+    symbol_map_path: str | None = None,
+    default_start: dt.date = DEFAULT_START,
+) -> IngestResult:
+    """Apply one run's delivered bars to the store.
+
+    Writes the code-to-name document (when a path is given), then replaces
+    the history of symbols planned ``full`` and appends to symbols planned
+    ``append``.  Planning from the store makes a repeated or restarted run
+    write nothing twice: a symbol that already received its lines is then
+    current or has no bars in range.
+    """
+    symbol_map = None
+    if symbol_map_path is not None:
+        symbol_map = export_symbol_map(symbol_name_map(listings), symbol_map_path)
+    run = prepare_run(store, batches, listings, category_docs, run_id, as_of, work_dir, default_start)
+    summary = update_summary(run.plan, run.lines.select("symbol"))
+    apply_created(store, run)
+    apply_appended(store, run)
+    return IngestResult(run_id, as_of, run.plan, run.lines.select(*MINUTE_BAR_COLUMNS), summary, symbol_map)
 
 
 def rebuild_daily(store: MinuteStore, daily_path: str | None = None) -> tuple[DataFrame, DataFrame]:
@@ -101,6 +151,50 @@ def rebuild_daily(store: MinuteStore, daily_path: str | None = None) -> tuple[Da
     return daily, invalid_bar_report(bars)
 
 
+def refresh_daily(store: MinuteStore, result: IngestResult, daily_path: str) -> DataFrame:
+    """Recompute and replace the stored daily bars of symbols that received lines.
+
+    Only those symbols' minute rows are read (a semi join on the symbol
+    partition column), and dynamic partition overwrite replaces only their
+    daily partitions.  Returns the whole daily table afterwards.
+    """
+    changed = result.lines.select("symbol").distinct()
+    bars = store.read().join(changed, "symbol", "left_semi")
+    if not changed.isEmpty():
+        write_daily_bars(minute_to_daily(bars), daily_path)
+    return read_daily_bars(store.spark, daily_path)
+
+
+def replay_runs(
+    store: MinuteStore,
+    batches: DataFrame,
+    listings: DataFrame,
+    category_docs: DataFrame,
+    fetch_runs: DataFrame,
+    work_dir: str,
+    after: dt.datetime = RESPONSES_START,
+) -> list[int]:
+    """Apply every run started at or after ``after`` (except failed ones) in start order.
+
+    Each run plans from the store the previous one left, so a symbol whose
+    response was broken or empty is caught up by a later run's range.  The
+    loop is over run ids only; each run is one distributed ingest.
+    """
+    runs = (
+        fetch_runs.filter((F.col("started_at") >= ntz_literal(after)) & (F.col("status") != "failed"))
+        .select("run_id", "started_at")
+        .orderBy("started_at", "run_id")
+        .collect()
+    )
+    done = []
+    for r in runs:
+        ingest_minute_bars(
+            store, batches, listings, category_docs, int(r["run_id"]), r["started_at"], f"{work_dir}/{r['run_id']}"
+        )
+        done.append(int(r["run_id"]))
+    return done
+
+
 def daily_update(
     store: MinuteStore,
     batches: DataFrame,
@@ -136,6 +230,12 @@ __all__ = [
     "SELECTED_COLUMNS",
     "plan_run",
     "ingest_minute_bars",
+    "PreparedRun",
+    "prepare_run",
+    "apply_created",
+    "apply_appended",
     "rebuild_daily",
     "daily_update",
+    "refresh_daily",
+    "replay_runs",
 ]

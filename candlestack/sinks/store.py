@@ -36,7 +36,7 @@ class MinuteStore:
 
     def read(self) -> DataFrame:
         """The stored rows, with ``symbol`` read back as text (codes keep leading zeros)."""
-        return self.spark.read.schema(MINUTE_BAR_SCHEMA).parquet(self.path)
+        return self.spark.read.schema(MINUTE_BAR_SCHEMA).parquet(self.path).select(*MINUTE_BAR_COLUMNS)
 
     def create(self, lines: DataFrame) -> "MinuteStore":
         """Write a new store from ``lines``; an existing store at the path is an error."""
