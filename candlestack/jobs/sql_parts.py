@@ -189,3 +189,52 @@ RUN_CTE = UNIVERSE_CTE + f""", run AS (
   UNION ALL
   SELECT symbol, line_no, ts, open, high, low, close, volume, amount, load_run FROM new_lines
 )"""
+
+
+_NUMBER_RE = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?"
+
+# Lines of minute files bound to their header, with the problem flag of each data line.
+MINUTE_FILE_LINES_CTE = r"""
+mf_lines AS (
+  SELECT file_name, line_no,
+    regexp_replace(regexp_replace(line, '^\x{FEFF}', ''), '\r$', '') AS line,
+    CASE WHEN suffix(file_name, '_min.csv') THEN left(file_name, length(file_name) - 8) END AS symbol
+  FROM minute_files
+), mf_headers AS (
+  SELECT file_name, string_split(line, ',') AS header FROM mf_lines WHERE line_no = 1 AND symbol IS NOT NULL
+), mf_data AS (
+  SELECT l.file_name, l.symbol, l.line_no, string_split(l.line, ',') AS fields, h.header
+  FROM mf_lines l LEFT JOIN mf_headers h USING (file_name)
+  WHERE l.line_no > 1 AND l.symbol IS NOT NULL
+), mf_bound AS (
+  SELECT *,
+""" + ",\n".join(
+    f"    CASE WHEN coalesce(list_position(header, '{h}'), 0) > 0 THEN fields[list_position(header, '{h}')] END AS f_{h}"
+    for h in ("ts", "Open", "High", "Low", "Close", "Volume", "Amount")
+) + r"""
+  FROM mf_data
+), mf_flagged AS (
+  SELECT *, coalesce(
+    len(fields) <> len(header)
+""" + "".join(
+    f"    OR (coalesce(f_{h} <> '', false) AND NOT coalesce(regexp_full_match(f_{h}, '{_NUMBER_RE}'), false))\n"
+    for h in ("Open", "High", "Low", "Close", "Amount")
+) + f"""    OR (coalesce(f_Volume <> '', false) AND NOT coalesce(regexp_full_match(f_Volume, '{_NUMBER_RE}')
+          AND TRY_CAST(f_Volume AS DOUBLE) = floor(TRY_CAST(f_Volume AS DOUBLE))
+          AND abs(TRY_CAST(f_Volume AS DOUBLE)) < 9.2e18, false))
+    OR (list_contains(header, 'ts') AND ({BAR_TS_SQL.replace('trim(ts)', 'trim(f_ts)')}) IS NULL),
+    true) AS bad
+  FROM mf_bound
+), mf_corrupt AS (
+  SELECT symbol, count(*) FILTER (WHERE bad) AS bad_lines, min(line_no) FILTER (WHERE bad) AS first_bad_line
+  FROM mf_flagged GROUP BY symbol, file_name
+  HAVING count(*) FILTER (WHERE bad) > 0 OR NOT coalesce(bool_or(list_contains(header, 'ts')), false)
+), scanned AS (
+  SELECT symbol, line_no, nullif(f_ts, '') AS ts,
+    TRY_CAST(nullif(f_Open, '') AS DOUBLE) AS open, TRY_CAST(nullif(f_High, '') AS DOUBLE) AS high,
+    TRY_CAST(nullif(f_Low, '') AS DOUBLE) AS low, TRY_CAST(nullif(f_Close, '') AS DOUBLE) AS close,
+    CAST(TRY_CAST(nullif(f_Volume, '') AS DOUBLE) AS BIGINT) AS volume,
+    TRY_CAST(nullif(f_Amount, '') AS DOUBLE) AS amount,
+    CAST(NULL AS BIGINT) AS load_run
+  FROM mf_bound WHERE symbol NOT IN (SELECT symbol FROM mf_corrupt)
+)"""

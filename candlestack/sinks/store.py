@@ -70,6 +70,31 @@ class MinuteStore:
             .parquet(self.path)
         )
 
+    def compact(self, work_dir: str, symbols: DataFrame | None = None) -> None:
+        """Rewrite the chosen symbols (default all) into as few files as the size limit allows.
+
+        The rows are staged first, because the store is both read and
+        rewritten; the rewrite replaces only those symbols' partitions, and a
+        failed rewrite leaves the old files in effect.
+        """
+        rows = self.read()
+        if symbols is not None:
+            rows = rows.join(symbols.select("symbol").distinct(), "symbol", "left_semi")
+        staged = stage(rows, f"{work_dir}/compact")
+        n = staged.count()
+        if n == 0:
+            return
+        parts = max(1, -(-n // MAX_ROWS_PER_FILE))
+        (
+            staged.repartitionByRange(parts, "symbol", "line_no")
+            .sortWithinPartitions("symbol", "line_no")
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .option("maxRecordsPerFile", MAX_ROWS_PER_FILE)
+            .partitionBy("symbol")
+            .parquet(self.path)
+        )
+
     def symbols(self) -> DataFrame:
         return self.read().select("symbol").distinct()
 

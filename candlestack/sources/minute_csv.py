@@ -29,27 +29,28 @@ DOUBLE_COLUMNS = ("Open", "High", "Low", "Close", "Amount")
 NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 
-def read_minute_folder(spark: SparkSession, path: str, pattern: str = "*_min.csv") -> DataFrame:
-    """Lines of the files in ``path`` (not recursive) as ``(file_name, line_no, line)``.
+def number_lines(text: DataFrame, file_col: Column) -> DataFrame:
+    """Number the lines of a ``spark.read.text`` result per file, from 1, in file order.
 
-    Line numbers come from each line's split and position in it, numbered per
-    file without gathering a file into one task.
+    A line's order is its split's start offset, then its position within the
+    split; the numbering runs without gathering a file into one task.
     """
-    raw = (
-        spark.read.option("pathGlobFilter", pattern)
-        .option("recursiveFileLookup", "false")
-        .text(path)
-        .select(
-            F.col("_metadata.file_name").alias("file_name"),
-            F.col("_metadata.file_block_start").alias("_block"),
-            F.monotonically_increasing_id().alias("_rid"),
-            F.col("value").alias("line"),
-        )
+    raw = text.select(
+        file_col.alias("file_name"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_rid"),
+        F.col("value").alias("line"),
     )
     numbered = with_sequence(raw, ["_block", "_rid"], "line_no", partition_by=["file_name"], start=1)
     return numbered.select("file_name", "line_no", "line")
 
 
+def read_minute_folder(spark: SparkSession, path: str, pattern: str = "*_min.csv") -> DataFrame:
+    """Lines of the files in ``path`` (not recursive) as ``(file_name, line_no, line)``."""
+    text = spark.read.option("pathGlobFilter", pattern).option("recursiveFileLookup", "false").text(path)
+    return number_lines(text, F.col("_metadata.file_name"))
+
+
 def clean_lines(files: DataFrame) -> DataFrame:
     """Lines of minute files only, with the symbol, and without BOM or trailing CR."""
     line = F.regexp_replace(F.regexp_replace(F.col("line"), "^\ufeff", ""), "\r$", "")
