@@ -24,9 +24,10 @@ def daily_ohlcv(
     symbol-day and task crosses the shuffle.
     """
     key = F.struct(*[F.col(c) for c in order_by])
+    # Rows without a time form one null-date group per symbol that is dropped after the
+    # aggregate; filtering first would make Catalyst evaluate the time parse twice.
     return (
-        clean.filter(F.col(ts_col).isNotNull())
-        .groupBy("symbol", F.to_date(ts_col).alias("trade_date"))
+        clean.groupBy("symbol", F.to_date(ts_col).alias("trade_date"))
         .agg(
             F.min_by("open", F.when(F.col("open").isNotNull(), key)).alias("open"),
             F.max("high").alias("high"),
@@ -34,6 +35,7 @@ def daily_ohlcv(
             F.max_by("close", F.when(F.col("close").isNotNull(), key)).alias("close"),
             F.coalesce(F.sum("volume"), F.lit(0)).cast("bigint").alias("volume"),
         )
+        .filter(F.col("trade_date").isNotNull())
         .select(*DAILY_OHLCV_COLUMNS)
     )
 
