@@ -330,3 +330,28 @@ GROUP BY d.batch_id, d.pos, d.symbol, d.bar_ts
 """
 
 __all__ = ["MINUTE_BAR_COLUMNS"]
+
+
+# Latest bar time per symbol over stored lines and usable responses.
+STREAM_HIGH_WATER_MARKS_SQL = f"""
+WITH d AS ({unnest_sql('(SELECT * FROM fetch_batches WHERE amount IS NOT NULL AND len(ts) > 0)')}),
+t AS (
+  SELECT symbol, {BAR_TS_SQL} AS bar_ts FROM minute_bars
+  UNION ALL SELECT symbol, bar_ts FROM d
+)
+SELECT symbol, max(bar_ts) AS last_ts FROM t WHERE bar_ts IS NOT NULL GROUP BY symbol
+"""
+
+# Bars of first deliveries of usable responses inside their requested range.
+STREAM_INGEST_BATCHES_SQL = f"""
+WITH v AS (
+  SELECT *, {batch_status_sql()} AS status,
+    row_number() OVER (PARTITION BY run_id, symbol, ts, open, high, low, close, volume, amount
+                       ORDER BY received_at, batch_id) > 1 AS duplicate
+  FROM fetch_batches
+), firsts AS (SELECT * FROM v WHERE status = 'ok' AND NOT duplicate),
+d AS ({unnest_sql('firsts')})
+SELECT d.batch_id, d.pos, d.run_id, d.symbol, d.bar_ts, d.open, d.high, d.low, d.close, d.volume, d.amount
+FROM d JOIN firsts f USING (batch_id)
+WHERE CAST(d.bar_ts AS DATE) BETWEEN f.requested_start AND f.requested_end
+"""
