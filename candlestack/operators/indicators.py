@@ -32,6 +32,7 @@ def sma_columns(
     col: str = "close",
     order_col: str = "trade_date",
     row_col: str | None = None,
+    rounded: bool = True,
 ) -> dict[str, Column]:
     """``sma{n}``: mean of the last ``n`` values including the current one, null before."""
     w = _by_symbol(order_col)
@@ -39,7 +40,8 @@ def sma_columns(
     out = {}
     for n in periods:
         frame = w.rowsBetween(1 - n, Window.currentRow)
-        out[f"sma{n}"] = round_indicator(F.when(row >= n, F.avg(col).over(frame)))
+        value = F.when(row >= n, F.avg(col).over(frame))
+        out[f"sma{n}"] = round_indicator(value) if rounded else value
     return out
 
 
@@ -73,8 +75,9 @@ def ema(
     spans: Sequence[int] = EMA_SPANS,
     col: str = "close",
     order_col: str = "trade_date",
+    rounded: bool = True,
 ) -> DataFrame:
-    """Add rounded adjusted exponential moving averages ``ema{s}`` of ``col``.
+    """Add adjusted exponential moving averages ``ema{s}`` of ``col``, rounded unless told not to.
 
     With ``d = (s - 1) / (s + 1)`` and values ``x_1..x_n`` the result is
     ``sum(d^(n-i) x_i) / sum(d^(n-i))`` over the whole history, defined from
@@ -124,11 +127,12 @@ def ema(
             d = _decay(s)
             total = F.col(f"_local{s}") + F.pow(F.lit(d), F.col(j) + 1) * F.col(f"_carry{s}")
             weight = (F.lit(1.0) - F.pow(F.lit(d), F.col("_n") + 1)) / F.lit(1.0 - d)
-            results[f"ema{s}"] = round_indicator(total / weight)
+            value = total / weight
+            results[f"ema{s}"] = round_indicator(value) if rounded else value
         df = df.withColumns(results)
         df = df.drop(b, j, *locals_.keys(), *carries.keys())
 
     for s in spans:
         if s <= 1:
-            df = df.withColumn(f"ema{s}", round_indicator(F.col(col)))
+            df = df.withColumn(f"ema{s}", round_indicator(F.col(col)) if rounded else F.col(col))
     return df.drop("_n")
