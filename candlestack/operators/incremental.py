@@ -249,7 +249,14 @@ def new_stored_lines(selected: DataFrame, marks: DataFrame, run_id: int) -> Data
         "_start",
         F.when(F.col("action") == "append", F.coalesce(F.col("max_line_no"), F.lit(1)) + 1).otherwise(F.lit(2)),
     )
-    numbered = with_sequence(base, ["bar_ts", "pos", "batch_id"], "line_no", partition_by=["symbol"], start="_start")
+    numbered = with_sequence(
+        base,
+        ["bar_ts", "pos", "batch_id"],
+        "line_no",
+        partition_by=["symbol"],
+        start="_start",
+        bucket=F.to_date("bar_ts"),
+    )
     return numbered.select(
         "symbol",
         "line_no",

@@ -1,9 +1,12 @@
-"""Consecutive numbering of rows without gathering a group into one task.
+"""Consecutive numbering of rows without making a whole group one window.
 
-``row_number()`` over a window puts every row of a group into one task.  Here
-the rows are range-partitioned on the grouping and ordering columns instead,
-so a large group spreads over many tasks; each task numbers its own rows, and
-a small table of per-task counts gives every task its starting offset.
+``row_number()`` over ``partitionBy(group)`` puts every row of a group into one
+task.  Here the caller also names a *bucket*: a coarser, order-preserving
+function of the ordering columns (a day of bar times, a block of line
+numbers, a code prefix) that keeps every (group, bucket) window small.  Rows
+are counted per bucket, the counts of earlier buckets give each bucket its
+offset, and rows are numbered within their bucket.  Everything is
+deterministic, so recomputing a lost partition gives the same numbers.
 """
 
 from __future__ import annotations
@@ -24,35 +27,42 @@ def with_sequence(
     out_col: str,
     partition_by: Sequence[str] = (),
     start: int | str = 1,
+    bucket: Column | None = None,
 ) -> DataFrame:
     """Add ``out_col`` = start, start + 1, ... in ``order_by`` order within ``partition_by``.
 
+    ``bucket`` must never decrease along ``order_by`` within a group; without
+    one the whole group is a single window, which suits small groups only.
     ``start`` is a number or the name of a column that is constant within a
-    group (for example the largest line number already stored).  The result
-    is exact whatever the partitioning; ``order_by`` should be a total order
-    within a group for the numbering to be deterministic.
+    group (for example the largest line number already stored).  ``order_by``
+    should be a total order within a group for the numbering to be unique.
     """
     keys = list(partition_by)
-    order = _cols(order_by)
-    ranged = (
-        df.repartitionByRange(*_cols(keys), *order)
-        .sortWithinPartitions(*_cols(keys), *order)
-        .withColumn("_seq_rid", F.monotonically_increasing_id())
-        .withColumn("_seq_pid", F.shiftright(F.col("_seq_rid"), 33))
-    )
-    counts = ranged.groupBy(*keys, "_seq_pid").agg(
-        F.min("_seq_rid").alias("_seq_first"), F.count(F.lit(1)).alias("_seq_cnt")
-    )
-    before = Window.partitionBy(*keys).orderBy("_seq_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.withColumn("_seq_before", F.coalesce(F.sum("_seq_cnt").over(before), F.lit(0))).drop(
-        "_seq_cnt"
+    b = bucket if bucket is not None else F.lit(0)
+    rows = df.withColumn("_seq_bucket", b)
+    counts = rows.groupBy(*keys, "_seq_bucket").agg(F.count(F.lit(1)).alias("_seq_cnt"))
+    earlier = Window.partitionBy(*keys).orderBy("_seq_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    join_cols = [*keys, "_seq_bucket"]
+    offsets = counts.select(
+        *[F.col(c).alias(f"_seq_k_{i}") for i, c in enumerate(join_cols)],
+        F.coalesce(F.sum("_seq_cnt").over(earlier), F.lit(0)).alias("_seq_before"),
     )
+    within = Window.partitionBy(*join_cols).orderBy(*_cols(order_by))
+    ranked = rows.withColumn("_seq_rank", F.row_number().over(within))
+    # Null-safe keys: rows whose group or bucket is null are numbered too.
+    cond = [ranked[c].eqNullSafe(offsets[f"_seq_k_{i}"]) for i, c in enumerate(join_cols)]
     first = F.lit(start) if isinstance(start, int) else F.col(start)
     return (
-        ranged.join(offsets, [*keys, "_seq_pid"])
-        .withColumn(
-            out_col,
-            (F.col("_seq_rid") - F.col("_seq_first") + F.col("_seq_before") + first).cast("bigint"),
-        )
-        .drop("_seq_rid", "_seq_pid", "_seq_first", "_seq_before")
+        ranked.join(offsets, cond)
+        .withColumn(out_col, (F.col("_seq_before") + F.col("_seq_rank") - 1 + first).cast("bigint"))
+        .drop("_seq_bucket", "_seq_rank", "_seq_before", *[f"_seq_k_{i}" for i in range(len(join_cols))])
     )
+
+
+# Lines per bucket when numbering in line order.
+LINE_BLOCK = 1 << 20
+
+
+def line_block(col: str = "line_no") -> Column:
+    """Buckets of ``LINE_BLOCK`` consecutive line numbers."""
+    return F.floor(F.col(col) / LINE_BLOCK)

@@ -77,7 +77,13 @@ def build_universe(
 
 def order_by_code(universe: DataFrame) -> DataFrame:
     """Add ``position`` from 1 in (code as text, source_rank, listing_seq) order."""
-    return with_sequence(universe, ["code", "source_rank", "listing_seq", "listing_id"], "position")
+    # A code prefix never decreases in code order, so it buckets the numbering.
+    return with_sequence(
+        universe,
+        ["code", "source_rank", "listing_seq", "listing_id"],
+        "position",
+        bucket=F.substring("code", 1, 2),
+    )
 
 
 def symbol_name_map(listings: DataFrame, index_codes: Sequence[str] = TRACKED_INDEX_CODES) -> DataFrame:

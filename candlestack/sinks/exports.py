@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from candlestack.operators.sequence import with_sequence
+from candlestack.operators.sequence import line_block, with_sequence
 
 # Header line of an exported minute file, in the vendor's column order.
 MINUTE_CSV_HEADER = "ts,Open,High,Low,Close,Volume,Amount"
@@ -18,7 +18,7 @@ def export_symbol_map(symbol_map: DataFrame, path: str) -> DataFrame:
     are sorted and written by a single task (its size is bounded by the number
     of listed instruments).  Returns the entries read back from the document.
     """
-    numbered = with_sequence(symbol_map.select("code", "name"), ["code"], "_pos")
+    numbered = with_sequence(symbol_map.select("code", "name"), ["code"], "_pos", bucket=F.substring("code", 1, 2))
     total = symbol_map.count()
     entry = F.regexp_replace(F.to_json(F.create_map(F.col("code"), F.col("name"))), r"^\{|\}$", "")
     lines = numbered.select(
@@ -76,7 +76,9 @@ def plain_decimal(x: Column) -> Column:
 def minute_csv_lines(bars: DataFrame) -> DataFrame:
     """Lines of one ``{symbol}_min.csv`` text per symbol, numbered from 1 (the header)."""
     distinct = bars.dropDuplicates(["symbol", "line_no"])
-    numbered = with_sequence(distinct, ["line_no"], "_out_line", partition_by=["symbol"], start=2)
+    numbered = with_sequence(
+        distinct, ["line_no"], "_out_line", partition_by=["symbol"], start=2, bucket=line_block()
+    )
     def field(c: str) -> Column:
         return F.coalesce(plain_decimal(F.col(c)), F.lit(""))
 

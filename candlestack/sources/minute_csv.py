@@ -33,7 +33,8 @@ def number_lines(text: DataFrame, file_col: Column) -> DataFrame:
     """Number the lines of a ``spark.read.text`` result per file, from 1, in file order.
 
     A line's order is its split's start offset, then its position within the
-    split; the numbering runs without gathering a file into one task.
+    split, so each split is one numbering bucket and a large file is numbered
+    by many tasks.
     """
     raw = text.select(
         file_col.alias("file_name"),
@@ -41,7 +42,9 @@ def number_lines(text: DataFrame, file_col: Column) -> DataFrame:
         F.monotonically_increasing_id().alias("_rid"),
         F.col("value").alias("line"),
     )
-    numbered = with_sequence(raw, ["_block", "_rid"], "line_no", partition_by=["file_name"], start=1)
+    numbered = with_sequence(
+        raw, ["_block", "_rid"], "line_no", partition_by=["file_name"], start=1, bucket=F.col("_block")
+    )
     return numbered.select("file_name", "line_no", "line")
 
 
