@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlestack.functions import parse_bar_timestamp, symbol_from_path
+from candlestack.operators.joins import broadcast_if_small
 from candlestack.operators.sequence import with_sequence
 
 # Header names of the columns a minute file can hold, and their stored names.
@@ -65,10 +66,15 @@ def clean_lines(files: DataFrame) -> DataFrame:
 
 
 def _bound_lines(files: DataFrame) -> DataFrame:
-    """Data lines joined to their file's header, with each known field picked by name."""
+    """Data lines joined to their file's header, with each known field picked by name.
+
+    There is one header per file, so the header side is broadcast once its
+    count shows it is small; a file with a third of all lines then causes no
+    skewed shuffle.
+    """
     lines = clean_lines(files)
-    headers = lines.filter(F.col("line_no") == 1).select(
-        "file_name", F.split(F.col("line"), ",", -1).alias("header")
+    headers, _ = broadcast_if_small(
+        lines.filter(F.col("line_no") == 1).select("file_name", F.split(F.col("line"), ",", -1).alias("header"))
     )
     data = lines.filter(F.col("line_no") > 1).select(
         "file_name", "symbol", "line_no", F.split(F.col("line"), ",", -1).alias("fields")
@@ -127,7 +133,8 @@ def scan_minute_csv(files: DataFrame) -> DataFrame:
     Unreadable files (see :func:`quarantine_report`) give no rows.
     """
     bound = _bound_lines(files)
-    corrupt = quarantine_report(files).select("symbol")
+    # At most one row per file, like the headers.
+    corrupt, _ = broadcast_if_small(quarantine_report(files).select("symbol"))
     readable = bound.join(corrupt, "symbol", "left_anti")
 
     def num(name: str) -> Column:
