@@ -19,7 +19,7 @@ from candlestack.jobs.sql_parts import (
     unnest_sql,
 )
 from candlestack.operators import incremental as I
-from candlestack.operators.universe import build_universe, tracked_codes
+from candlestack.operators.universe import tracked_codes, universe_rows
 from candlestack.plans import ingest as P
 from candlestack.schemas import MINUTE_BAR_COLUMNS
 from candlestack.session import new_work_dir
@@ -70,7 +70,7 @@ def _default_run(spark: SparkSession, tables_dir: str):
 def plan_incremental_fetch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fetch range and action per tracked code for the first run from 2026-12-17."""
     _, as_of = _default_run(spark, tables_dir)
-    universe = build_universe(_t(spark, tables_dir, "listings"), scan_category_doc(_t(spark, tables_dir, "category_docs")))
+    universe = universe_rows(_t(spark, tables_dir, "listings"), scan_category_doc(_t(spark, tables_dir, "category_docs")))
     marks = I.high_water_marks(_t(spark, tables_dir, "minute_bars"))
     return I.plan_incremental_fetch(tracked_codes(universe), marks, as_of)
 
@@ -117,7 +117,7 @@ FROM ({unnest_sql('(SELECT * FROM fetch_batches WHERE amount IS NOT NULL)')})
 
 def _plan_and_marks(spark: SparkSession, tables_dir: str):
     run_id, as_of = _default_run(spark, tables_dir)
-    universe = build_universe(_t(spark, tables_dir, "listings"), scan_category_doc(_t(spark, tables_dir, "category_docs")))
+    universe = universe_rows(_t(spark, tables_dir, "listings"), scan_category_doc(_t(spark, tables_dir, "category_docs")))
     marks = I.high_water_marks(_t(spark, tables_dir, "minute_bars"))
     return run_id, marks, I.plan_incremental_fetch(tracked_codes(universe), marks, as_of)
 

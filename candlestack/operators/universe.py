@@ -54,24 +54,34 @@ def union_listings(listings: DataFrame, index_codes: Sequence[str] = TRACKED_IND
     return listings.withColumn("source_rank", rank.cast("int")).filter(F.col("source_rank").isNotNull())
 
 
-def build_universe(
+def universe_rows(
     listings: DataFrame,
     categories: DataFrame,
     names: Sequence[str] = OPTION_CATEGORY_NAMES,
     index_codes: Sequence[str] = TRACKED_INDEX_CODES,
 ) -> DataFrame:
-    """Numeric-code stocks outside excluded categories, plus the tracked indexes.
-
-    The indexes bypass both tests.  ``position`` orders the rows by code as
-    text, then source rank, then listing order.
-    """
+    """The rows of :func:`build_universe` without their position (and with ``listing_seq``)."""
     flagged = union_listings(listings, index_codes).join(
         F.broadcast(excluded_categories(categories, names).withColumn("_excluded", F.lit(True))),
         ["exchange", "category"],
         "left",
     )
     keep = (F.col("source_rank") == 2) | (F.col("code").rlike(NUMERIC_CODE) & F.col("_excluded").isNull())
-    kept = flagged.filter(keep).select(*UNION_COLUMNS, "listing_seq")
+    return flagged.filter(keep).select(*UNION_COLUMNS, "listing_seq")
+
+
+def build_universe(
+    listings: DataFrame,
+    categories: DataFrame,
+    names: Sequence[str] = OPTION_CATEGORY_NAMES,
+    index_codes: Sequence[str] = TRACKED_INDEX_CODES,
+) -> DataFrame:
+    """Numeric-code stocks outside excluded categories, plus the tracked indexes.
+
+    The indexes bypass both tests.  ``position`` orders the rows by code as
+    text, then source rank, then listing order.
+    """
+    kept = universe_rows(listings, categories, names, index_codes)
     return order_by_code(kept).select(*UNION_COLUMNS, "position")
 
 

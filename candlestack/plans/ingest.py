@@ -20,7 +20,7 @@ from candlestack.operators.incremental import (
     update_summary,
 )
 from candlestack.operators.quality import invalid_bar_report
-from candlestack.operators.universe import build_universe, symbol_name_map, tracked_codes
+from candlestack.operators.universe import symbol_name_map, tracked_codes, universe_rows
 from candlestack.plans.daily import minute_to_daily
 from candlestack.schemas import MINUTE_BAR_COLUMNS
 from candlestack.sinks.daily import read_daily_bars, write_daily_bars
@@ -49,7 +49,7 @@ def plan_run(
     default_start: dt.date = DEFAULT_START,
 ) -> tuple[DataFrame, DataFrame]:
     """``(marks, plan)`` for the tracked codes against the store as it is now."""
-    universe = build_universe(listings, scan_category_doc(category_docs))
+    universe = universe_rows(listings, scan_category_doc(category_docs))
     marks = high_water_marks(store.read())
     plan = plan_incremental_fetch(tracked_codes(universe), marks, as_of, default_start)
     return marks, plan
