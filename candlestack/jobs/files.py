@@ -12,7 +12,7 @@ from candlestack.plans.files import convert_minute_lines, import_minute_lines
 from candlestack.session import new_work_dir
 from candlestack.sinks.daily import read_daily_bars
 from candlestack.sinks.daily import write_daily_bars as _write_daily_bars
-from candlestack.sinks.exports import minute_csv_lines, write_minute_csv
+from candlestack.sinks.exports import daily_csv_lines, minute_csv_lines, write_minute_csv, write_text_files
 from candlestack.sinks.store import MinuteStore
 from candlestack.sources import minute_csv
 from candlestack.sources.tables import read_table
@@ -103,3 +103,12 @@ def write_daily_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = new_work_dir(spark, "daily")
     _write_daily_bars(_minute_to_daily(read_table(spark, tables_dir, "minute_bars")), path)
     return read_daily_bars(spark, path)
+
+
+def export_daily_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily bars with averages written as one ``{symbol}_day.csv`` text per symbol; its lines."""
+    lines = daily_csv_lines(_minute_to_daily(read_table(spark, tables_dir, "minute_bars")))
+    path = new_work_dir(spark, "daily-csv")
+    write_text_files(lines, path)
+    written = spark.read.schema("value string, file_name string").text(path)
+    return minute_csv.number_lines(written, F.col("file_name"))

@@ -1,4 +1,4 @@
-"""Shared DuckDB SQL fragments used by the reference statements of the jobs."""
+"""Shared DuckDB SQL fragments for the independent statements that check the jobs."""
 
 # Bar time of the text column t: epoch nanoseconds (digits or float notation) or a date-time.
 BAR_TS_SQL = r"""CASE

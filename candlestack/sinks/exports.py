@@ -104,6 +104,50 @@ def minute_csv_lines(bars: DataFrame) -> DataFrame:
     return data.unionByName(headers)
 
 
+# Header line of an exported daily file.
+DAILY_CSV_HEADER = "ts,Open,High,Low,Close,Volume,SMA5,SMA10,SMA20,SMA60,EMA5,EMA10,EMA20,EMA60"
+
+
+def daily_csv_lines(daily: DataFrame) -> DataFrame:
+    """Lines of one ``{symbol}_day.csv`` text per symbol: header, then days in date order.
+
+    Dates are ``YYYY-MM-DD``, doubles in plain shortest form, nulls empty.
+    """
+    numbered = with_sequence(
+        daily, ["trade_date"], "_out_line", partition_by=["symbol"], start=2, bucket=F.year("trade_date")
+    )
+
+    def field(c: str) -> Column:
+        return F.coalesce(plain_decimal(F.col(c)), F.lit(""))
+
+    averages = [f"{k}{n}" for k in ("sma", "ema") for n in (5, 10, 20, 60)]
+    data = numbered.select(
+        F.concat(F.col("symbol"), F.lit("_day.csv")).alias("file_name"),
+        F.col("_out_line").alias("line_no"),
+        F.concat_ws(
+            ",",
+            F.col("trade_date").cast("string"),
+            field("open"),
+            field("high"),
+            field("low"),
+            field("close"),
+            F.coalesce(F.col("volume").cast("string"), F.lit("")),
+            *[field(c) for c in averages],
+        ).alias("line"),
+    )
+    headers = daily.select("symbol").distinct().select(
+        F.concat(F.col("symbol"), F.lit("_day.csv")).alias("file_name"),
+        F.lit(1).cast("bigint").alias("line_no"),
+        F.lit(DAILY_CSV_HEADER).alias("line"),
+    )
+    return data.unionByName(headers)
+
+
+def write_text_files(lines: DataFrame, path: str) -> None:
+    """Write each file's lines, in order, as one text file under ``file_name=...``."""
+    write_minute_csv(lines, path)
+
+
 def write_minute_csv(lines: DataFrame, path: str) -> None:
     """Write each file's lines, in order, as one text file under ``file_name=...``."""
     (

@@ -67,3 +67,22 @@ def test_symbol_from_path_cases(spark):
         "1101_min.txt": None,
         "1101_MIN.csv": None,
     }
+
+
+@pytest.mark.parametrize("scale", ["sf0.001"])
+def test_export_daily_csv_round_trip(spark, scale):
+    d = data_dir(scale)
+    rows = duck(d).execute(MINUTE_TO_DAILY_SQL).fetchall()
+    by_symbol = {}
+    for r in sorted(rows, key=lambda r: (r[0], r[1])):
+        by_symbol.setdefault(r[0], []).append(r)
+    header = "ts,Open,High,Low,Close,Volume,SMA5,SMA10,SMA20,SMA60,EMA5,EMA10,EMA20,EMA60"
+    want = set()
+    for sym, days in by_symbol.items():
+        name = f"{sym}_day.csv"
+        want.add((name, 1, header))
+        for i, r in enumerate(days, start=2):
+            fields = [r[1].isoformat()] + [_fmt(v) for v in r[2:6]] + [_fmt(r[6])] + [_fmt(v) for v in r[7:]]
+            want.add((name, i, ",".join(fields)))
+    got = {(r.file_name, r.line_no, r.line) for r in files.export_daily_csv(spark, d).collect()}
+    assert got == want
