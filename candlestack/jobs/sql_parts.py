@@ -148,13 +148,16 @@ def unnest_sql(source: str) -> str:
           AND (amount IS NULL OR len(amount) = len(ts)))"""
 
 
-# The default run, the plan of its tracked codes, its chosen responses, selected bars and new lines.
-RUN_CTE = UNIVERSE_CTE + f""", run AS (
-  SELECT run_id, started_at FROM fetch_runs
-  WHERE started_at >= TIMESTAMP '2026-12-17 00:00:00' ORDER BY started_at, run_id LIMIT 1
+DEFAULT_RUN_SQL = """SELECT run_id, started_at FROM fetch_runs
+  WHERE started_at >= TIMESTAMP '2026-12-17 00:00:00' ORDER BY started_at, run_id LIMIT 1"""
+
+
+def run_cte(run_sql: str = DEFAULT_RUN_SQL, store: str = "minute_bars") -> str:
+    """One run's plan of its tracked codes, chosen responses, selected bars and new lines."""
+    return UNIVERSE_CTE + f""", run AS ({run_sql}
 ), marks AS (
   SELECT symbol, max(bar_ts) AS last_ts, max(line_no) AS max_line_no, count(*) AS lines
-  FROM (SELECT symbol, line_no, {BAR_TS_SQL} AS bar_ts FROM minute_bars) GROUP BY symbol
+  FROM (SELECT symbol, line_no, {BAR_TS_SQL} AS bar_ts FROM {store}) GROUP BY symbol
 ), resumed AS (
   SELECT c.code AS symbol, m.last_ts, m.max_line_no,
     coalesce(CAST(CAST(m.last_ts AS DATE) + 1 AS TIMESTAMP) + INTERVAL 8 HOUR, TIMESTAMP '2018-12-07 00:00:00') AS resume_at
@@ -184,13 +187,16 @@ RUN_CTE = UNIVERSE_CTE + f""", run AS (
     (SELECT run_id FROM run) AS load_run, action
   FROM selected
 ), updated AS (
-  SELECT symbol, line_no, ts, open, high, low, close, volume, amount, load_run FROM minute_bars
+  SELECT symbol, line_no, ts, open, high, low, close, volume, amount, load_run FROM {store}
   WHERE symbol NOT IN (SELECT symbol FROM new_lines WHERE action = 'full')
   UNION ALL
   SELECT symbol, line_no, ts, open, high, low, close, volume, amount, load_run FROM new_lines
 )"""
 
 
+RUN_CTE = run_cte()
+
+
 _NUMBER_RE = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?"
 
 # Lines of minute files bound to their header, with the problem flag of each data line.
