@@ -21,7 +21,6 @@ from candlestack.jobs.sql_parts import (
 from candlestack.operators import incremental as I
 from candlestack.operators.universe import tracked_codes, universe_rows
 from candlestack.plans import ingest as P
-from candlestack.schemas import MINUTE_BAR_COLUMNS
 from candlestack.session import new_work_dir
 from candlestack.sinks.store import MinuteStore, lines_of_run
 from candlestack.sources.category_doc import scan_category_doc
@@ -329,8 +328,6 @@ FROM d JOIN s ON s.symbol = d.symbol AND s.bar_ts = d.bar_ts
 GROUP BY d.batch_id, d.pos, d.symbol, d.bar_ts
 """
 
-__all__ = ["MINUTE_BAR_COLUMNS"]
-
 
 # Latest bar time per symbol over stored lines and usable responses.
 STREAM_HIGH_WATER_MARKS_SQL = f"""

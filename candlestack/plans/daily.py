@@ -46,5 +46,3 @@ def daily_bars_for_symbols(daily: DataFrame, symbols: DataFrame, code_col: str =
     codes = symbols.select(F.col(code_col).alias("symbol")).distinct()
     return daily.join(codes, "symbol", "left_semi")
 
-
-__all__ = ["add_moving_averages", "minute_to_daily", "daily_bars_for_symbols", "DAILY_BAR_COLUMNS"]

@@ -13,7 +13,6 @@ from candlestack.operators.incremental import (
     RESPONSES_START,
     ntz_literal,
     plan_incremental_fetch,
-    SELECTED_COLUMNS,
     high_water_marks,
     new_stored_lines,
     select_planned_bars,
@@ -227,7 +226,6 @@ def daily_update(
 
 __all__ = [
     "IngestResult",
-    "SELECTED_COLUMNS",
     "plan_run",
     "ingest_minute_bars",
     "PreparedRun",
