@@ -16,6 +16,9 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from candlestack.operators.incremental import UNNESTED_COLUMNS, batch_status, explode_batches
+from candlestack.operators.sequence import with_sequence
+from candlestack.schemas import MINUTE_BAR_COLUMNS
+from candlestack.sinks.store import MinuteStore
 
 CONTENT_COLUMNS = ("run_id", "symbol", "ts", "open", "high", "low", "close", "volume", "amount")
 
@@ -30,12 +33,60 @@ def read_batch_stream(spark: SparkSession, path: str, schema: StructType, files_
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
 
+def store_added_bars(store: MinuteStore, added: DataFrame) -> None:
+    """Append added bars to the stored minute table, skipping bars it already holds.
+
+    A bar counts as held when a stored line of the same symbol and run has the
+    same time text and values (nulls equal), so repeating this step after a
+    failure stores nothing twice.  New lines continue after each symbol's
+    largest stored line number, in (bar time, response, position) order.
+    """
+    lines = added.select(
+        "symbol",
+        "bar_ts",
+        "batch_id",
+        "pos",
+        F.col("ts_nanos").cast("string").alias("ts"),
+        "open",
+        "high",
+        "low",
+        "close",
+        "volume",
+        "amount",
+        F.col("run_id").alias("load_run"),
+    )
+    touched = lines.select("symbol").distinct()
+    stored = store.read().join(touched, "symbol", "left_semi")
+    same = ["symbol", "load_run", "ts", "open", "high", "low", "close", "volume", "amount"]
+    held = stored.select(*[F.col(c).alias(f"_s_{c}") for c in same])
+    cond = [lines[c].eqNullSafe(held[f"_s_{c}"]) for c in same]
+    fresh = lines.join(held, cond, "left_anti")
+    tops = stored.groupBy("symbol").agg((F.max("line_no") + 1).alias("_start"))
+    based = fresh.join(tops, "symbol", "left").withColumn("_start", F.coalesce(F.col("_start"), F.lit(2)))
+    numbered = with_sequence(
+        based,
+        ["bar_ts", "batch_id", "pos"],
+        "line_no",
+        partition_by=["symbol"],
+        start="_start",
+        bucket=F.to_date("bar_ts"),
+    )
+    new_lines = numbered.select(*MINUTE_BAR_COLUMNS)
+    if not new_lines.isEmpty():
+        store.append(new_lines)
+
+
 class IngestSink:
-    """foreachBatch handler writing accepted content keys and added bars per micro-batch."""
+    """foreachBatch handler writing accepted content keys and added bars per micro-batch.
+
+    With a ``store``, the added bars are also appended to the stored minute
+    table (see :func:`store_added_bars`).
+    """
 
-    def __init__(self, out_path: str):
+    def __init__(self, out_path: str, store: MinuteStore | None = None):
         self.keys_path = f"{out_path.rstrip('/')}/accepted"
         self.bars_path = f"{out_path.rstrip('/')}/bars"
+        self.store = store
 
     def _earlier_keys(self, spark: SparkSession, batch_id: int) -> DataFrame | None:
         try:
@@ -61,11 +112,23 @@ class IngestSink:
             F.to_date("bar_ts").between(F.col("requested_start"), F.col("requested_end"))
         )
         added.select(*UNNESTED_COLUMNS).write.mode("overwrite").parquet(f"{self.bars_path}/mb={batch_id}")
-
-
-def stream_ingest_batches(batches: DataFrame, out_path: str, checkpoint: str, once: bool = True) -> StreamingQuery:
+        if self.store is not None:
+            written = spark.read.parquet(f"{self.bars_path}/mb={batch_id}")
+            kept = written.select("batch_id", "pos")
+            delivered = explode_batches(winners.drop("_key"))
+            store_added_bars(self.store, delivered.join(kept, ["batch_id", "pos"], "left_semi"))
+
+
+def stream_ingest_batches(
+    batches: DataFrame,
+    out_path: str,
+    checkpoint: str,
+    once: bool = True,
+    store: MinuteStore | None = None,
+) -> StreamingQuery:
     """Start the ingest stream; ``once`` processes what is available and stops."""
-    writer = batches.writeStream.option("checkpointLocation", checkpoint).foreachBatch(IngestSink(out_path))
+    sink = IngestSink(out_path, store)
+    writer = batches.writeStream.option("checkpointLocation", checkpoint).foreachBatch(sink)
     writer = writer.trigger(availableNow=True) if once else writer
     return writer.start()
 
