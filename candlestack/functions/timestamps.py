@@ -36,9 +36,12 @@ def _as_column(col: Column | str) -> Column:
 
 def nanos_to_timestamp(nanos: Column | str) -> Column:
     """Epoch nanoseconds (BIGINT) to a naive timestamp, truncated to microseconds."""
-    n = _as_column(nanos).cast("decimal(20,0)")
-    micros = F.floor(n / F.lit(1000)).cast("bigint")
-    return F.timestamp_add("MICROSECOND", micros, epoch_ntz())
+    n = _as_column(nanos)
+    # Integer division truncates toward zero, which is the floor for the usual non-negative values.
+    floor_micros = F.when(
+        n >= 0, F.call_function("div", n, F.lit(1000))
+    ).otherwise(F.floor(n.cast("decimal(20,0)") / F.lit(1000)).cast("bigint"))
+    return F.timestamp_add("MICROSECOND", floor_micros, epoch_ntz())
 
 
 def parse_bar_timestamp(col: Column | str) -> Column:
@@ -49,16 +52,24 @@ def parse_bar_timestamp(col: Column | str) -> Column:
     text must look like ``YYYY-MM-DD[ HH:MM:SS[.f]]``; impossible dates give
     null.  The numeric reading is tried first so that ``17041`` is never read
     as a year.
+
+    Plain digit strings, by far the most common notation, take a fast path of
+    integer cast and integer division; the regular expressions and decimal
+    arithmetic run only for the other notations.
     """
     t = F.trim(_as_column(col))
+    not_plain = t.contains("-") | t.contains(":") | t.contains(".") | t.contains("e") | t.contains("E")
+    plain_nanos = F.when(~(not_plain | t.startswith("+")), t.try_cast("bigint"))
+    fast = F.timestamp_add("MICROSECOND", F.call_function("div", plain_nanos, F.lit(1000)), epoch_ntz())
     dec = t.try_cast("decimal(38,9)")
     in_range = dec.try_cast("bigint").isNotNull()
     micros = F.floor(dec / F.lit(1000)).try_cast("bigint")
     numeric = F.timestamp_add("MICROSECOND", micros, epoch_ntz())
-    return (
+    general = (
         F.when(t.rlike(NUMBER_PATTERN), F.when(in_range, numeric))
         .when(t.rlike(DATETIME_PATTERN), t.try_cast("timestamp_ntz"))
     )
+    return F.when(plain_nanos.isNotNull(), fast).otherwise(general)
 
 
 def epoch_nanos(ts: Column | str) -> Column:
