@@ -46,10 +46,15 @@ def plan_run(
     category_docs: DataFrame,
     as_of: dt.datetime,
     default_start: dt.date = DEFAULT_START,
+    marks: DataFrame | None = None,
 ) -> tuple[DataFrame, DataFrame]:
-    """``(marks, plan)`` for the tracked codes against the store as it is now."""
+    """``(marks, plan)`` for the tracked codes against the store as it is now.
+
+    Pass already computed ``marks`` to plan from them instead of re-reading the store.
+    """
     universe = universe_rows(listings, scan_category_doc(category_docs))
-    marks = high_water_marks(store.read())
+    if marks is None:
+        marks = high_water_marks(store.read())
     plan = plan_incremental_fetch(tracked_codes(universe), marks, as_of, default_start)
     return marks, plan
 
@@ -89,8 +94,8 @@ def prepare_run(
     Both are computed from the store they will change, so they are written
     out before anything touches the store.
     """
-    marks, plan = plan_run(store, listings, category_docs, as_of, default_start)
-    marks = stage(marks, f"{work_dir}/marks")
+    marks = stage(high_water_marks(store.read()), f"{work_dir}/marks")
+    _, plan = plan_run(store, listings, category_docs, as_of, default_start, marks=marks)
     plan = stage(plan, f"{work_dir}/plan")
     selected = select_planned_bars(batches, plan, run_id)
     lines = stage(new_stored_lines(selected, marks, run_id), f"{work_dir}/lines")

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from candlestack.operators.sequence import line_block
 from candlestack.schemas import MINUTE_BAR_COLUMNS, MINUTE_BAR_SCHEMA
 
 # Upper bound on rows per written file; bigger symbols are split over several files.
@@ -18,12 +19,16 @@ MAX_ROWS_PER_FILE = 5_000_000
 
 
 def _layout(lines: DataFrame) -> DataFrame:
-    """Range-partition on (symbol, line_no) so each task writes few symbols in line order.
+    """Hash-partition on (symbol, block of ``LINE_BLOCK`` lines), lines sorted within tasks.
 
-    A symbol with very many lines spans several tasks instead of one.
+    A symbol with very many lines spreads over many tasks, one block each, and
+    every written file holds consecutive lines of one symbol.  Hashing needs no
+    sampling pass over the input, unlike range partitioning.
     """
-    return lines.select(*MINUTE_BAR_COLUMNS).repartitionByRange("symbol", "line_no").sortWithinPartitions(
-        "symbol", "line_no"
+    return (
+        lines.select(*MINUTE_BAR_COLUMNS)
+        .repartition("symbol", line_block())
+        .sortWithinPartitions("symbol", "line_no")
     )
 
 
