@@ -65,15 +65,16 @@ def clean_lines(files: DataFrame) -> DataFrame:
     )
 
 
-def _bound_lines(files: DataFrame) -> DataFrame:
-    """Data lines joined to their file's header, with each known field picked by name.
+def _bound_lines(files: DataFrame) -> tuple[DataFrame, bool]:
+    """Data lines joined to their file's header, each known field picked by name.
 
     There is one header per file, so the header side is broadcast once its
     count shows it is small; a file with a third of all lines then causes no
-    skewed shuffle.
+    skewed shuffle.  Returns the bound lines and whether the headers were
+    small, which bounds every per-file table as well.
     """
     lines = clean_lines(files)
-    headers, _ = broadcast_if_small(
+    headers, small = broadcast_if_small(
         lines.filter(F.col("line_no") == 1).select("file_name", F.split(F.col("line"), ",", -1).alias("header"))
     )
     data = lines.filter(F.col("line_no") > 1).select(
@@ -84,7 +85,7 @@ def _bound_lines(files: DataFrame) -> DataFrame:
         idx = F.array_position(F.col("header"), name)
         raw = F.when(idx > 0, F.try_element_at(F.col("fields"), idx.cast("int")))
         bound = bound.withColumn(f"_f_{name}", raw)
-    return bound
+    return bound, small
 
 
 def _is_number(c: Column) -> Column:
@@ -114,7 +115,11 @@ def quarantine_report(files: DataFrame) -> DataFrame:
     volume that is not a whole number, or an unreadable time.  Files without
     data lines are never unreadable.
     """
-    bound = _bound_lines(files)
+    bound, _ = _bound_lines(files)
+    return _report(bound)
+
+
+def _report(bound: DataFrame) -> DataFrame:
     bound = bound.withColumn("_bad", _line_problems(bound))
     per_file = bound.groupBy("file_name", "symbol").agg(
         F.count(F.when(F.col("_bad"), 1)).alias("bad_lines"),
@@ -132,10 +137,10 @@ def scan_minute_csv(files: DataFrame) -> DataFrame:
     reads as 3).  Empty fields and columns missing from a header are null.
     Unreadable files (see :func:`quarantine_report`) give no rows.
     """
-    bound = _bound_lines(files)
-    # At most one row per file, like the headers.
-    corrupt, _ = broadcast_if_small(quarantine_report(files).select("symbol"))
-    readable = bound.join(corrupt, "symbol", "left_anti")
+    bound, small = _bound_lines(files)
+    corrupt = _report(bound).select("symbol")
+    # At most one row per file, so small whenever the headers were.
+    readable = bound.join(F.broadcast(corrupt) if small else corrupt, "symbol", "left_anti")
 
     def num(name: str) -> Column:
         return F.nullif(F.col(f"_f_{name}"), F.lit("")).try_cast("double")
