@@ -48,9 +48,7 @@ SELECT symbol, line_no, ts, open, high, low, close, volume, amount FROM scanned
 
 def quarantine_corrupt_symbols(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Unreadable minute files, set aside under the working folder, one row per symbol."""
-    files = _files(spark, tables_dir)
-    minute_csv.corrupt_file_lines(files).write.parquet(new_work_dir(spark, "quarantine"))
-    return minute_csv.quarantine_report(files)
+    return minute_csv.quarantine_corrupt_symbols(_files(spark, tables_dir), new_work_dir(spark, "quarantine"))
 
 
 QUARANTINE_CORRUPT_SYMBOLS_SQL = f"""

@@ -41,15 +41,23 @@ def checkpoint_mismatch(bars: DataFrame) -> DataFrame:
 def duplicate_bar_report(bars: DataFrame) -> DataFrame:
     """Bar times held by more than one distinct line of a symbol, and how many versions.
 
-    Copies of one line share its number and values, so counting distinct
-    line numbers and distinct value tuples needs no separate de-duplication.
+    A cheap first aggregate (smallest and largest line number per minute)
+    finds the minutes with more than one line; only their rows go through the
+    exact distinct counts.  Copies of one line share its number and values,
+    so they never make a minute a duplicate.
     """
     rows = nan_to_null(bars).withColumn("bar_ts", parse_bar_timestamp("ts")).filter(F.col("bar_ts").isNotNull())
+    shared = (
+        rows.groupBy("symbol", "bar_ts")
+        .agg(F.min("line_no").alias("_lo"), F.max("line_no").alias("_hi"))
+        .filter(F.col("_lo") != F.col("_hi"))
+        .select("symbol", "bar_ts")
+    )
     values = F.struct("open", "high", "low", "close", "volume", "amount")
     return (
-        rows.groupBy("symbol", "bar_ts")
+        rows.join(shared, ["symbol", "bar_ts"], "left_semi")
+        .groupBy("symbol", "bar_ts")
         .agg(F.countDistinct("line_no").alias("lines"), F.countDistinct(values).alias("versions"))
-        .filter(F.col("lines") > 1)
     )
 
 

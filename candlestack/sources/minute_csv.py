@@ -163,3 +163,18 @@ def corrupt_file_lines(files: DataFrame) -> DataFrame:
     corrupt = quarantine_report(files).select("symbol")
     tagged = files.withColumn("symbol", symbol_from_path("file_name"))
     return tagged.join(corrupt, "symbol", "left_semi").drop("symbol")
+
+
+def scan_minute_folder(spark: SparkSession, path: str) -> DataFrame:
+    """Bars of every readable ``*_min.csv`` file in a folder (see :func:`scan_minute_csv`)."""
+    return scan_minute_csv(read_minute_folder(spark, path))
+
+
+def quarantine_corrupt_symbols(files: DataFrame, quarantine_path: str) -> DataFrame:
+    """Set the unreadable files' lines aside under ``quarantine_path`` and report them.
+
+    The files' symbols get no stored rows from this load, so the next plan
+    gives them a full reload; all other symbols carry on.
+    """
+    corrupt_file_lines(files).write.mode("errorifexists").parquet(quarantine_path)
+    return quarantine_report(files)
