@@ -134,20 +134,24 @@ def approx_minute_volume_quantiles(bars: DataFrame, accuracy: int = 10000) -> Da
 
 
 def redelivered_bars(delivered: DataFrame, stored: DataFrame) -> DataFrame:
-    """Delivered bars whose minute is already stored, with whether a stored line agrees."""
-    s = nan_to_null(stored).select(
-        "symbol",
-        "line_no",
-        parse_bar_timestamp("ts").alias("bar_ts"),
-        *[F.col(c).alias(f"_s_{c}") for c in ("open", "high", "low", "close", "volume", "amount")],
-    ).filter(F.col("bar_ts").isNotNull())
-    joined = delivered.join(s, ["symbol", "bar_ts"])
-    same = None
-    for c in ("open", "high", "low", "close", "volume", "amount"):
-        eq = F.col(c).eqNullSafe(F.col(f"_s_{c}"))
-        same = eq if same is None else same & eq
-    return joined.groupBy("batch_id", "pos", "symbol", "bar_ts").agg(
-        F.countDistinct("line_no").alias("stored_lines"), F.max(same).alias("same_values")
+    """Delivered bars whose minute is already stored, with whether a stored line agrees.
+
+    The stored side is first reduced to line counts per minute and to the
+    distinct value tuples per minute (copies collapse in partial aggregates),
+    so each delivered bar meets at most one row of each and no copy pairs
+    are formed.
+    """
+    value_cols = ("open", "high", "low", "close", "volume", "amount")
+    s = nan_to_null(stored).withColumn("bar_ts", parse_bar_timestamp("ts")).filter(F.col("bar_ts").isNotNull())
+    per_minute = s.groupBy("symbol", "bar_ts").agg(F.countDistinct("line_no").alias("stored_lines"))
+    versions = s.select("symbol", "bar_ts", *value_cols).distinct()
+    renamed = versions.select(*[F.col(c).alias(f"_s_{c}") for c in ("symbol", "bar_ts", *value_cols)])
+    cond = [delivered[c].eqNullSafe(renamed[f"_s_{c}"]) for c in ("symbol", "bar_ts", *value_cols)]
+    flagged = delivered.join(renamed.withColumn("_same", F.lit(True)), cond, "left").select(
+        "batch_id", "pos", "symbol", "bar_ts", F.coalesce(F.col("_same"), F.lit(False)).alias("same_values")
+    )
+    return flagged.join(per_minute, ["symbol", "bar_ts"]).select(
+        "batch_id", "pos", "symbol", "bar_ts", "stored_lines", "same_values"
     )
 
 

@@ -109,21 +109,30 @@ def batch_status() -> Column:
     )
 
 
+def content_digest() -> Column:
+    """SHA-256 of a response's run, symbol and arrays; equal responses (nulls equal) share it."""
+    return F.sha2(F.to_json(F.struct("run_id", "symbol", *BATCH_VALUE_COLUMNS)), 256)
+
+
 def batch_validation(batches: DataFrame) -> DataFrame:
     """Every response with its bar count, status and repeated-delivery flag.
 
     A delivery is a repeat when an identical response (same run, symbol and
     arrays, nulls equal) was received earlier, or at the same time with a
-    lower ``batch_id``.
+    lower ``batch_id``.  The first delivery of each content is found with a
+    partial aggregate on the content digest, so a response delivered very
+    many times never becomes one window group.
     """
-    same_content = Window.partitionBy("run_id", "symbol", *BATCH_VALUE_COLUMNS).orderBy("received_at", "batch_id")
-    return batches.select(
+    keyed = batches.withColumn("_digest", content_digest())
+    firsts = keyed.groupBy("_digest").agg(F.min(F.struct("received_at", "batch_id")).alias("_first"))
+    arrival = F.struct("received_at", "batch_id")
+    return keyed.join(firsts, "_digest").select(
         "batch_id",
         "run_id",
         "symbol",
         F.size("ts").cast("bigint").alias("bars"),
         batch_status().alias("status"),
-        (F.row_number().over(same_content) > 1).alias("duplicate"),
+        (arrival != F.col("_first")).alias("duplicate"),
         "received_at",
         "requested_start",
         "requested_end",

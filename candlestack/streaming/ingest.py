@@ -15,19 +15,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from candlestack.operators.incremental import UNNESTED_COLUMNS, batch_status, explode_batches
+from candlestack.operators.incremental import UNNESTED_COLUMNS, batch_status, content_digest, explode_batches
 from candlestack.operators.sequence import with_sequence
 from candlestack.schemas import MINUTE_BAR_COLUMNS
 from candlestack.sinks.store import MinuteStore
 
-CONTENT_COLUMNS = ("run_id", "symbol", "ts", "open", "high", "low", "close", "volume", "amount")
-
-
-def content_key():
-    """A SHA-256 digest of a response's run, symbol and arrays (nulls kept as nulls)."""
-    return F.sha2(F.to_json(F.struct(*CONTENT_COLUMNS)), 256)
-
-
 def read_batch_stream(spark: SparkSession, path: str, schema: StructType, files_per_batch: int = 1) -> DataFrame:
     """Vendor responses arriving as Parquet files in ``path``, oldest file first."""
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
@@ -56,12 +48,15 @@ def store_added_bars(store: MinuteStore, added: DataFrame) -> None:
         F.col("run_id").alias("load_run"),
     )
     touched = lines.select("symbol").distinct()
-    stored = store.read().join(touched, "symbol", "left_semi")
+    # A handful of runs per micro-batch; as literals they prune the stored files read.
+    runs = [r[0] for r in lines.select("load_run").distinct().collect()]
+    history = store.read().join(touched, "symbol", "left_semi")
+    stored = history.filter(F.col("load_run").isin(runs))
     same = ["symbol", "load_run", "ts", "open", "high", "low", "close", "volume", "amount"]
     held = stored.select(*[F.col(c).alias(f"_s_{c}") for c in same])
     cond = [lines[c].eqNullSafe(held[f"_s_{c}"]) for c in same]
     fresh = lines.join(held, cond, "left_anti")
-    tops = stored.groupBy("symbol").agg((F.max("line_no") + 1).alias("_start"))
+    tops = history.groupBy("symbol").agg((F.max("line_no") + 1).alias("_start"))
     based = fresh.join(tops, "symbol", "left").withColumn("_start", F.coalesce(F.col("_start"), F.lit(2)))
     numbered = with_sequence(
         based,
@@ -97,7 +92,7 @@ class IngestSink:
 
     def __call__(self, batches: DataFrame, batch_id: int) -> None:
         spark = batches.sparkSession
-        ok = batches.filter(batch_status() == "ok").withColumn("_key", content_key())
+        ok = batches.filter(batch_status() == "ok").withColumn("_key", content_digest())
         first = Window.partitionBy("_key").orderBy("received_at", "batch_id")
         winners = ok.withColumn("_r", F.row_number().over(first)).filter(F.col("_r") == 1).drop("_r")
         earlier = self._earlier_keys(spark, batch_id)

@@ -168,3 +168,57 @@ def test_resume_point_default(spark):
     )
     got = [r.r for r in df.select(resume_point("t").alias("r")).collect()]
     assert got == [dt.datetime(2018, 12, 7), dt.datetime(2024, 1, 6, 8, 0)]
+
+
+def test_redelivered_bars_counts_lines_and_matches_values(spark):
+    from candlestack.operators.audits import redelivered_bars
+
+    stored = spark.createDataFrame(
+        [
+            ("1101", 2, "2024-01-02 09:01:00", 10.0, 10.5, 9.5, 10.2, 3, 30.6, 1),
+            ("1101", 2, "2024-01-02 09:01:00", 10.0, 10.5, 9.5, 10.2, 3, 30.6, 1),
+            ("1101", 3, "2024-01-02 09:01:00", 10.0, 10.6, 9.5, 10.2, 3, None, 1),
+            ("1101", 4, "2024-01-02 09:02:00", 10.2, 10.4, 10.1, 10.3, 5, 51.5, 1),
+            ("1102", 2, "junk", 1.0, 1.0, 1.0, 1.0, 1, 1.0, 1),
+        ],
+        BARS_SCHEMA,
+    )
+    delivered = spark.createDataFrame(
+        [
+            (7, 0, "1101", dt.datetime(2024, 1, 2, 9, 1), 10.0, 10.6, 9.5, 10.2, 3, None),
+            (7, 1, "1101", dt.datetime(2024, 1, 2, 9, 2), 10.2, 10.4, 10.1, 10.3, 6, 51.5),
+            (7, 2, "1101", dt.datetime(2024, 1, 2, 9, 3), 10.2, 10.4, 10.1, 10.3, 6, 51.5),
+        ],
+        "batch_id bigint, pos bigint, symbol string, bar_ts timestamp_ntz, open double, high double, "
+        "low double, close double, volume bigint, amount double",
+    )
+    got = sorted((r.pos, r.stored_lines, r.same_values) for r in redelivered_bars(delivered, stored).collect())
+    assert got == [(0, 2, True), (1, 1, False)]
+
+
+def test_batch_validation_flags_later_copies(spark):
+    from candlestack.operators.incremental import batch_validation
+
+    t0 = dt.datetime(2026, 12, 17, 15, 10)
+    rows = [
+        (1, 100, "1101", dt.date(2026, 12, 17), dt.date(2026, 12, 17), t0, [1, 2], [1.0, None], [1.0, 2.0], [1.0, 2.0], [1.0, 2.0], [1, 2], [1.0, 2.0]),
+        (2, 100, "1101", dt.date(2026, 12, 17), dt.date(2026, 12, 17), t0 + dt.timedelta(hours=3), [1, 2], [1.0, None], [1.0, 2.0], [1.0, 2.0], [1.0, 2.0], [1, 2], [1.0, 2.0]),
+        (0, 100, "1101", dt.date(2026, 12, 17), dt.date(2026, 12, 17), t0 + dt.timedelta(hours=3), [1, 2], [1.0, None], [1.0, 2.0], [1.0, 2.0], [1.0, 2.0], [1, 2], [1.0, 2.0]),
+        (3, 100, "1102", dt.date(2026, 12, 17), dt.date(2026, 12, 17), t0, [1], [1.0, 2.0], [1.0], [1.0], [1.0], [1], None),
+        (4, 100, "1103", dt.date(2026, 12, 17), dt.date(2026, 12, 17), t0, [], [], [], [], [], [], []),
+        (5, 100, "1104", dt.date(2026, 12, 17), dt.date(2026, 12, 17), t0, [1], [1.0], [1.0], [1.0], [1.0], [1], None),
+    ]
+    schema = (
+        "batch_id bigint, run_id bigint, symbol string, requested_start date, requested_end date, "
+        "received_at timestamp_ntz, ts array<bigint>, open array<double>, high array<double>, low array<double>, "
+        "close array<double>, volume array<bigint>, amount array<double>"
+    )
+    got = {r.batch_id: (r.status, r.duplicate) for r in batch_validation(spark.createDataFrame(rows, schema)).collect()}
+    assert got == {
+        1: ("ok", False),
+        2: ("ok", True),
+        0: ("ok", True),
+        3: ("unequal_lengths", False),
+        4: ("empty", False),
+        5: ("missing_column", False),
+    }
