@@ -1,4 +1,3 @@
-import os
 import tempfile
 
 import pytest
@@ -7,16 +6,18 @@ from pyspark.sql import SparkSession
 
 @pytest.fixture(scope="session")
 def spark():
-    builder = (
+    # A local session with its own working folder; a session time zone far from UTC
+    # shows that no result depends on it.
+    session = (
         SparkSession.builder.master("local[4]")
         .appName("candlestack-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "America/New_York")
+        .config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="candlestack-test-"))
+        .getOrCreate()
     )
-    if not os.environ.get("SPARK_CHECKPOINT_DIR_SET"):
-        builder = builder.config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="candlestack-test-"))
-    session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
