@@ -222,3 +222,67 @@ def test_batch_validation_flags_later_copies(spark):
         4: ("empty", False),
         5: ("missing_column", False),
     }
+
+
+LISTING_SCHEMA = (
+    "listing_id bigint, exchange string, kind string, code string, name string, category string, "
+    "listing_seq bigint, update_date string, reference double"
+)
+# Made-up listings: an ETF with leading zeros, a lettered code, a code on both exchanges,
+# an option category, an unknown category, and two indexes.
+LISTINGS = [
+    (1, "TSE", "stock", "0050", "ETF fifty", "00", 0, "2026/12/31", None),
+    (2, "TSE", "stock", "2881A", "lettered", "17", 1, "2026/12/31", None),
+    (3, "TSE", "stock", "1101", "cement TSE", "01", 2, "2026/12/31", None),
+    (4, "OTC", "stock", "1101", "cement OTC", "01", 3, "2026/12/31", None),
+    (5, "OTC", "stock", "1201", "unknown category", "99", 4, "2026/12/31", None),
+    (6, "OTC", "stock", "1301", "otc option", "80", 5, "2026/12/31", None),
+    (7, "TSE", "stock", "1401", "tse 80 is fine", "80", 6, "2026/12/31", None),
+    (8, "TSE", "index", "001", "market index", "00", 7, "2026/12/31", None),
+    (9, "TSE", "index", "015", "sector index", "00", 8, "2026/12/31", None),
+]
+CATEGORY_DOC = """// category code -> category name, per exchange
+{
+    "TSE": {"00": "期權", "01": "cement", "91": "期權 ",},
+    "OTC": {"00": "期權", "01": "-", "80": "期權",},
+}
+"""
+
+
+def _universe_inputs(spark, with_doc=True):
+    listings = spark.createDataFrame(LISTINGS, LISTING_SCHEMA)
+    docs = [(1, "stock_category.json5", dt.datetime(2024, 3, 4), CATEGORY_DOC)] if with_doc else []
+    docs.append((2, "stock_category.json5.bak", dt.datetime(2022, 1, 1), '{"TSE": {"01": "期權"}}'))
+    doc_df = spark.createDataFrame(docs, "doc_id bigint, file_name string, saved_at timestamp_ntz, body string")
+    return listings, doc_df
+
+
+def test_universe_rules(spark):
+    from candlestack.operators.universe import build_universe, symbol_name_map
+    from candlestack.sources.category_doc import scan_category_doc
+
+    listings, docs = _universe_inputs(spark)
+    got = [(r.position, r.code, r.exchange) for r in build_universe(listings, scan_category_doc(docs)).collect()]
+    assert sorted(got) == [(1, "001", "TSE"), (2, "1101", "TSE"), (3, "1101", "OTC"), (4, "1201", "OTC"), (5, "1401", "TSE")]
+    names = dict((r.code, r.name) for r in symbol_name_map(listings).collect())
+    assert names["1101"] == "cement OTC" and names["2881A"] == "lettered" and "015" not in names
+
+
+def test_missing_category_document_excludes_nothing(spark):
+    from candlestack.operators.universe import build_universe
+    from candlestack.sources.category_doc import scan_category_doc
+
+    listings, docs = _universe_inputs(spark, with_doc=False)
+    codes = sorted(r.code for r in build_universe(listings, scan_category_doc(docs)).collect())
+    assert codes == ["001", "0050", "1101", "1101", "1201", "1301", "1401"]
+
+
+def test_unparsable_category_document_is_an_error(spark):
+    from candlestack.sources.category_doc import scan_category_doc
+
+    bad = spark.createDataFrame(
+        [(1, "stock_category.json5", dt.datetime(2024, 1, 1), '{"TSE": {"00": ')],
+        "doc_id bigint, file_name string, saved_at timestamp_ntz, body string",
+    )
+    with pytest.raises(Exception):
+        scan_category_doc(bad).collect()
