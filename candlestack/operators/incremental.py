@@ -84,26 +84,20 @@ def plan_incremental_fetch(
     )
 
 
-def _lengths_equal(batches: DataFrame) -> Column:
+def _lengths_equal() -> Column:
+    """All value arrays as long as ``ts``; ``amount`` only when it is present."""
     n = F.size("ts")
-    same = [F.size(c) == n for c in ("open", "high", "low", "close", "volume")]
-    cond = same[0]
-    for s in same[1:]:
-        cond = cond & s
-    return cond & (F.col("amount").isNull() | (F.size("amount") == n))
+    equal = F.lit(True)
+    for c in ("open", "high", "low", "close", "volume"):
+        equal = equal & (F.size(c) == n)
+    return equal & (F.col("amount").isNull() | (F.size("amount") == n))
 
 
 def batch_status() -> Column:
     """``unequal_lengths``, ``empty``, ``missing_column`` or ``ok``; the first match wins."""
-    n = F.size("ts")
-    same = [F.size(c) == n for c in ("open", "high", "low", "close", "volume")]
-    equal = same[0]
-    for s in same[1:]:
-        equal = equal & s
-    equal = equal & (F.col("amount").isNull() | (F.size("amount") == n))
     return (
-        F.when(~F.coalesce(equal, F.lit(False)), F.lit("unequal_lengths"))
-        .when(n == 0, F.lit("empty"))
+        F.when(~F.coalesce(_lengths_equal(), F.lit(False)), F.lit("unequal_lengths"))
+        .when(F.size("ts") == 0, F.lit("empty"))
         .when(F.col("amount").isNull(), F.lit("missing_column"))
         .otherwise(F.lit("ok"))
     )
@@ -145,7 +139,7 @@ def explode_batches(batches: DataFrame) -> DataFrame:
     ``arrays_zip`` builds each response's rows in one pass; a missing
     ``amount`` column becomes null values.  NaN becomes null.
     """
-    usable = batches.filter(_lengths_equal(batches))
+    usable = batches.filter(F.coalesce(_lengths_equal(), F.lit(False)))
     amount = F.coalesce(F.col("amount"), F.array_repeat(F.lit(None).cast("double"), F.size("ts")))
     zipped = F.arrays_zip(
         F.col("ts").alias("ts"),
