@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -68,7 +69,7 @@ class DailyBarsSink:
     def _stored_ohlcv(self, spark: SparkSession) -> DataFrame | None:
         try:
             return spark.read.schema(OHLCV_SCHEMA).parquet(self.ohlcv_path).select(*DAILY_OHLCV_COLUMNS)
-        except Exception:
+        except AnalysisException:
             return None
 
     def __call__(self, updates: DataFrame, batch_id: int) -> None:

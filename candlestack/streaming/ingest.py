@@ -10,6 +10,7 @@ of earlier micro-batches, so a replayed micro-batch reproduces its own output.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -86,7 +87,7 @@ class IngestSink:
     def _earlier_keys(self, spark: SparkSession, batch_id: int) -> DataFrame | None:
         try:
             seen = spark.read.schema("key string, mb bigint").parquet(self.keys_path)
-        except Exception:
+        except AnalysisException:
             return None
         return seen.filter(F.col("mb") < batch_id).select("key")
 
