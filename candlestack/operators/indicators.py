@@ -92,47 +92,51 @@ def ema(
     """
     w = _by_symbol(order_col)
     spans = list(spans)
-    df = daily.withColumn("_n", F.row_number().over(w) - 1)
     shared = _block_size(spans)
     groups: dict[int, list[int]] = {}
     for s in spans:
-        if s <= 1:
-            continue
-        size = shared if shared is not None else _block_size([s])
-        groups.setdefault(size, []).append(s)
-
+        if s > 1:
+            size = shared if shared is not None else _block_size([s])
+            groups.setdefault(size, []).append(s)
+
+    base = daily.columns
+    n = F.col("_n")
+    df = daily.select("*", (F.row_number().over(w) - 1).alias("_n"))
+    blocks = []
+    for size in groups:
+        blocks += [F.floor(n / size).alias(f"_b{size}"), (n % size).alias(f"_j{size}")]
+    df = df.select("*", *blocks)
+
+    locals_ = []
     for size, members in groups.items():
-        b, j = f"_b{size}", f"_j{size}"
-        df = df.withColumn(b, F.floor(F.col("_n") / size)).withColumn(j, F.col("_n") % size)
-        wb = Window.partitionBy("symbol", b).orderBy(order_col).rowsBetween(
+        j = F.col(f"_j{size}")
+        wb = Window.partitionBy("symbol", f"_b{size}").orderBy(order_col).rowsBetween(
             Window.unboundedPreceding, Window.currentRow
         )
-        locals_ = {}
         for s in members:
-            d = _decay(s)
-            scaled = F.col(col) * F.pow(F.lit(d), -F.col(j))
-            locals_[f"_local{s}"] = F.pow(F.lit(d), F.col(j)) * F.sum(scaled).over(wb)
-        df = df.withColumns(locals_)
-        before = w.rowsBetween(Window.unboundedPreceding, -1)
-        carries = {
-            f"_carry{s}": F.coalesce(
-                F.last(F.when(F.col(j) == size - 1, F.col(f"_local{s}")), ignorenulls=True).over(before),
-                F.lit(0.0),
-            )
-            for s in members
-        }
-        df = df.withColumns(carries)
-        results = {}
+            d = F.lit(_decay(s))
+            locals_.append((F.pow(d, j) * F.sum(F.col(col) * F.pow(d, -j)).over(wb)).alias(f"_local{s}"))
+    df = df.select("*", *locals_)
+
+    before = w.rowsBetween(Window.unboundedPreceding, -1)
+    carries = []
+    for size, members in groups.items():
+        j = F.col(f"_j{size}")
         for s in members:
-            d = _decay(s)
-            total = F.col(f"_local{s}") + F.pow(F.lit(d), F.col(j) + 1) * F.col(f"_carry{s}")
-            weight = (F.lit(1.0) - F.pow(F.lit(d), F.col("_n") + 1)) / F.lit(1.0 - d)
-            value = total / weight
-            results[f"ema{s}"] = round_indicator(value) if rounded else value
-        df = df.withColumns(results)
-        df = df.drop(b, j, *locals_.keys(), *carries.keys())
+            block_end = F.when(j == size - 1, F.col(f"_local{s}"))
+            carries.append(F.coalesce(F.last(block_end, ignorenulls=True).over(before), F.lit(0.0)).alias(f"_carry{s}"))
+    df = df.select("*", *carries)
 
+    results = {}
+    for size, members in groups.items():
+        j = F.col(f"_j{size}")
+        for s in members:
+            d = _decay(s)
+            total = F.col(f"_local{s}") + F.pow(F.lit(d), j + 1) * F.col(f"_carry{s}")
+            weight = (F.lit(1.0) - F.pow(F.lit(d), n + 1)) / F.lit(1.0 - d)
+            results[s] = total / weight
     for s in spans:
         if s <= 1:
-            df = df.withColumn(f"ema{s}", round_indicator(F.col(col)) if rounded else F.col(col))
-    return df.drop("_n")
+            results[s] = F.col(col)
+    finished = [(round_indicator(results[s]) if rounded else results[s]).alias(f"ema{s}") for s in spans]
+    return df.select(*base, *finished)

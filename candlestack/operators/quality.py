@@ -29,15 +29,19 @@ def value_columns(bars: DataFrame) -> list[str]:
     ]
 
 
-def nan_to_null(bars: DataFrame) -> DataFrame:
-    """Replace NaN by null in every floating-point column."""
+def _nan_to_null_columns(bars: DataFrame) -> list[Column]:
     cols = []
     for f in bars.schema.fields:
         if isinstance(f.dataType, (DoubleType, FloatType)):
             cols.append(F.nanvl(F.col(f.name), F.lit(None).cast(f.dataType)).alias(f.name))
         else:
             cols.append(F.col(f.name))
-    return bars.select(*cols)
+    return cols
+
+
+def nan_to_null(bars: DataFrame) -> DataFrame:
+    """Replace NaN by null in every floating-point column."""
+    return bars.select(*_nan_to_null_columns(bars))
 
 
 def _all(conditions: Sequence[Column]) -> Column:
@@ -88,12 +92,17 @@ def clean_minute_bars(bars: DataFrame, cols: Sequence[str] | None = None) -> Dat
     """Bars that are neither zero nor invalid, with ``bar_ts`` parsed from ``ts``.
 
     Repeated lines stay repeated; unreadable times are kept with a null ``bar_ts``.
+    Built as one projection, one filter and one projection, which keeps the
+    plan small to analyse.
     """
-    kept = flag_invalid_bars(bars, cols).filter(~F.col("is_invalid")).drop("is_invalid")
+    cols = list(cols) if cols is not None else value_columns(bars)
+    kept = nan_to_null(bars).filter(~is_zero_bar(cols) & ~is_invalid_bar())
     out = [c for c in kept.columns if c != "ts"]
     pos = out.index("line_no") + 1 if "line_no" in out else 1
-    ordered = out[:pos] + ["bar_ts"] + out[pos:]
-    return kept.withColumn("bar_ts", parse_bar_timestamp("ts")).select(*ordered)
+    projected = [F.col(c) for c in out[:pos]] + [parse_bar_timestamp("ts").alias("bar_ts")] + [
+        F.col(c) for c in out[pos:]
+    ]
+    return kept.select(*projected)
 
 
 def invalid_rows(bars: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
