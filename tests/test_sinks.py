@@ -69,3 +69,24 @@ def test_rebuild_runs_when_ingest_fails(spark):
             run_id, as_of, new_work_dir(spark, "run"), daily_path,
         )
     assert read_daily_bars(spark, daily_path).count() == minute_to_daily(store.read()).count() > 0
+
+
+def test_symbol_map_document_is_sorted_unescaped_json(spark):
+    import json
+
+    from candlestack.operators.universe import symbol_name_map
+    from candlestack.sinks.exports import export_symbol_map
+
+    d = data_dir("sf0.001")
+    names = symbol_name_map(read_table(spark, d, "listings"))
+    path = new_work_dir(spark, "symbol-map")
+    back = export_symbol_map(names, path)
+    parts = glob.glob(os.path.join(local_path(path), "part-*"))
+    assert len(parts) == 1
+    with open(parts[0], encoding="utf-8") as f:
+        text = f.read()
+    doc = json.loads(text)
+    assert list(doc) == sorted(doc)
+    assert doc == {r.code: r.name for r in names.collect()}
+    assert "\\u" not in text and any(ord(ch) > 127 for ch in text)
+    assert sorted(tuple(r) for r in back.collect()) == sorted(doc.items())
