@@ -67,16 +67,17 @@ def late_bar_report(bars: DataFrame) -> DataFrame:
     The running maximum in line order is computed per bucket of
     ``LINE_BUCKET`` lines, and the maxima of all earlier buckets come from a
     small per-bucket table, so no symbol's history is ever one window group.
+    The window frame ends before the current line number, so copies of a
+    line never count as earlier lines, and only the late rows are
+    de-duplicated.
     """
-    rows = (
-        bars.select("symbol", "line_no", parse_bar_timestamp("ts").alias("bar_ts"), "load_run")
-        .dropDuplicates(["symbol", "line_no"])
-        .withColumn("_bucket", F.floor(F.col("line_no") / LINE_BUCKET))
-    )
+    rows = bars.select(
+        "symbol", "line_no", parse_bar_timestamp("ts").alias("bar_ts"), "load_run"
+    ).withColumn("_bucket", F.floor(F.col("line_no") / LINE_BUCKET))
     per_bucket = rows.groupBy("symbol", "_bucket").agg(F.max("bar_ts").alias("_bucket_max"))
     earlier = Window.partitionBy("symbol").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     carried = per_bucket.select("symbol", "_bucket", F.max("_bucket_max").over(earlier).alias("_carry"))
-    within = Window.partitionBy("symbol", "_bucket").orderBy("line_no").rowsBetween(Window.unboundedPreceding, -1)
+    within = Window.partitionBy("symbol", "_bucket").orderBy("line_no").rangeBetween(Window.unboundedPreceding, -1)
     running = rows.withColumn("_within", F.max("bar_ts").over(within))
     prior = F.greatest(F.col("_within"), F.col("_carry"))
     return (
@@ -84,6 +85,7 @@ def late_bar_report(bars: DataFrame) -> DataFrame:
         .withColumn("prior_max_ts", prior)
         .filter(F.col("bar_ts") < F.col("prior_max_ts"))
         .select("symbol", "line_no", "bar_ts", "prior_max_ts", "load_run")
+        .dropDuplicates(["symbol", "line_no"])
     )
 
 

@@ -52,3 +52,11 @@ def test_volume_quantiles_within_rank_error(spark, scale):
             ranks = [i + 1 for i, v in enumerate(vals) if v == value]
             assert ranks, (sym, q, value)
             assert min(abs(r - target) for r in ranks) <= 0.01 * n, (sym, q)
+
+
+def test_late_bars_across_many_buckets(spark, monkeypatch):
+    from candlestack.operators import audits
+
+    monkeypatch.setattr(audits, "LINE_BUCKET", 7)
+    d = data_dir("odd")
+    assert_same_rows(audit.late_bar_report(spark, d), duck(d), audit.LATE_BAR_REPORT_SQL)
