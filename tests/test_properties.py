@@ -66,3 +66,17 @@ def test_replay_equals_runs_applied_one_by_one_in_sql(spark):
     d = data_dir("sf0.001")
     got = sorted(rows_of_spark(ingest.replay_fetch_runs(spark, d)))
     assert got == sorted(_replay_with_sql(d))
+
+
+def test_bucketed_numbering_equals_row_number(spark):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from candlestack.operators.sequence import with_sequence
+
+    lines = read_table(spark, data_dir("odd"), "minute_bars").select("symbol", "line_no").distinct()
+    numbered = with_sequence(
+        lines, ["line_no"], "seq", partition_by=["symbol"], start=5, bucket=F.floor(F.col("line_no") / 13)
+    )
+    ref = lines.withColumn("seq", (F.row_number().over(Window.partitionBy("symbol").orderBy("line_no")) + 4).cast("bigint"))
+    assert sorted(rows_of_spark(numbered)) == sorted(rows_of_spark(ref))
