@@ -162,4 +162,5 @@ def dedupe_repeated_lines(bars: DataFrame) -> DataFrame:
     counts = bars.groupBy("symbol").agg(
         (F.count(F.lit(1)) - F.countDistinct("line_no")).alias("removed")
     )
-    return bars.dropDuplicates(["symbol", "line_no"]).join(counts, "symbol")
+    # Copies are identical rows, so a plain distinct (a hash aggregate) keeps one of each.
+    return bars.distinct().join(counts, "symbol")

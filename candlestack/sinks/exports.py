@@ -75,7 +75,8 @@ def plain_decimal(x: Column) -> Column:
 
 def minute_csv_lines(bars: DataFrame) -> DataFrame:
     """Lines of one ``{symbol}_min.csv`` text per symbol, numbered from 1 (the header)."""
-    distinct = bars.dropDuplicates(["symbol", "line_no"])
+    # Copies of a line are identical rows; distinct over the exported columns keeps one.
+    distinct = bars.select("symbol", "line_no", "ts", "open", "high", "low", "close", "volume", "amount").distinct()
     numbered = with_sequence(
         distinct, ["line_no"], "_out_line", partition_by=["symbol"], start=2, bucket=line_block()
     )
