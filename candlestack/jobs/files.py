@@ -12,7 +12,7 @@ from candlestack.plans.files import convert_minute_lines, import_minute_lines
 from candlestack.session import new_work_dir
 from candlestack.sinks.daily import read_daily_bars
 from candlestack.sinks.daily import write_daily_bars as _write_daily_bars
-from candlestack.sinks.exports import daily_csv_lines, minute_csv_lines, write_minute_csv, write_text_files
+from candlestack.sinks.exports import daily_csv_lines, minute_csv_lines, write_text_files
 from candlestack.sinks.store import MinuteStore
 from candlestack.sources import minute_csv
 from candlestack.sources.tables import read_table
@@ -91,7 +91,7 @@ def export_minute_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored minute history written back as one CSV text per symbol; its lines."""
     lines = minute_csv_lines(read_table(spark, tables_dir, "minute_bars"))
     path = new_work_dir(spark, "minute-csv")
-    write_minute_csv(lines, path)
+    write_text_files(lines, path)
     written = spark.read.schema("value string, file_name string").text(path)
     return minute_csv.number_lines(written, F.col("file_name"))
 

@@ -145,12 +145,11 @@ def daily_csv_lines(daily: DataFrame) -> DataFrame:
 
 
 def write_text_files(lines: DataFrame, path: str) -> None:
-    """Write each file's lines, in order, as one text file under ``file_name=...``."""
-    write_minute_csv(lines, path)
+    """Write each file's lines, in order, as one text file under ``file_name=...``.
 
-
-def write_minute_csv(lines: DataFrame, path: str) -> None:
-    """Write each file's lines, in order, as one text file under ``file_name=...``."""
+    A file is one output file, so each is written by one task (one symbol's
+    history for a minute file).
+    """
     (
         lines.repartition("file_name")
         .sortWithinPartitions("file_name", "line_no")
