@@ -90,3 +90,34 @@ def test_symbol_map_document_is_sorted_unescaped_json(spark):
     assert doc == {r.code: r.name for r in names.collect()}
     assert "\\u" not in text and any(ord(ch) > 127 for ch in text)
     assert sorted(tuple(r) for r in back.collect()) == sorted(doc.items())
+
+
+def test_refresh_rewrites_only_symbols_that_received_lines(spark):
+    from candlestack.plans import ingest as P
+
+    d = data_dir("sf0.001")
+    store = MinuteStore(spark, new_work_dir(spark, "store")).create(read_table(spark, d, "minute_bars"))
+    daily_path = new_work_dir(spark, "daily")
+    P.rebuild_daily(store, daily_path)
+
+    def files_by_symbol():
+        out = {}
+        for part in glob.glob(os.path.join(local_path(daily_path), "symbol=*")):
+            out[os.path.basename(part)] = sorted(os.listdir(part))
+        return out
+
+    before = files_by_symbol()
+    run_id, as_of = select_run(read_table(spark, d, "fetch_runs"))
+    result = P.ingest_minute_bars(
+        store, read_table(spark, d, "fetch_batches"), read_table(spark, d, "listings"),
+        read_table(spark, d, "category_docs"), run_id, as_of, new_work_dir(spark, "run"),
+    )
+    changed = {f"symbol={r.symbol}" for r in result.lines.select("symbol").distinct().collect()}
+    refreshed = P.refresh_daily(store, result, daily_path)
+    after = files_by_symbol()
+    assert changed and set(before) - changed
+    for part in set(before) - changed:
+        assert after[part] == before[part]
+    for part in changed:
+        assert after[part] != before.get(part)
+    assert sorted(refreshed.collect()) == sorted(minute_to_daily(store.read()).collect())
