@@ -14,7 +14,7 @@ from candlestack.sinks.daily import read_daily_bars, write_daily_bars
 from candlestack.sinks.snapshots import snapshot_tables
 from candlestack.sinks.store import MinuteStore
 from candlestack.sources.tables import read_table
-from tests.support import data_dir
+from tests.support import data_dir, rows_of_spark
 
 
 def test_daily_write_replaces_only_written_symbols(spark):
@@ -151,3 +151,27 @@ def test_store_append_adds_files_and_replace_swaps_one_symbol(spark):
     after_replace = listing()
     assert store.read().filter(F.col("symbol") == target).count() == 1
     assert after_replace[f"symbol={other}"] == after_append[f"symbol={other}"]
+
+
+def test_compaction_merges_files_of_chosen_symbols_only(spark):
+    d = data_dir("sf0.001")
+    bars = read_table(spark, d, "minute_bars")
+    store = MinuteStore(spark, new_work_dir(spark, "store")).create(bars)
+    root = local_path(store.path)
+    symbols = sorted(r.symbol for r in bars.select("symbol").distinct().collect())
+    target, other = symbols[0], symbols[1]
+    schema = store.read().schema
+    for i in range(3):
+        # Made-up appended lines, one small file per append.
+        rows = [(s, 10**6 + i, str(1798000000000000000 + i * 60_000_000_000), 1.0, 1.0, 1.0, 1.0, 1, 1.0, 9) for s in (target, other)]
+        store.append(spark.createDataFrame(rows, schema))
+
+    def parquet_files(sym):
+        return sorted(f for f in os.listdir(os.path.join(root, f"symbol={sym}")) if f.endswith(".parquet"))
+
+    other_before = parquet_files(other)
+    rows_before = sorted(rows_of_spark(store.read()))
+    store.compact(new_work_dir(spark, "compact"), spark.createDataFrame([(target,)], "symbol string"))
+    assert len(parquet_files(target)) == 1
+    assert parquet_files(other) == other_before
+    assert sorted(rows_of_spark(store.read())) == rows_before
