@@ -175,3 +175,20 @@ def test_compaction_merges_files_of_chosen_symbols_only(spark):
     assert len(parquet_files(target)) == 1
     assert parquet_files(other) == other_before
     assert sorted(rows_of_spark(store.read())) == rows_before
+
+
+def test_failed_snapshot_leaves_no_manifest(spark):
+    import datetime as dt
+
+    from candlestack.sinks.snapshots import restore_snapshot
+
+    good = spark.createDataFrame([(1,)], "x int")
+    bad = good.select(F.when(F.lit(True), F.raise_error(F.lit("disk full"))).cast("int").alias("x"))
+    root = new_work_dir(spark, "snapshots")
+    when = dt.datetime(2026, 12, 31, 15, 32, 13)
+    with pytest.raises(Exception, match="disk full"):
+        snapshot_tables({"a": good, "b": bad}, root, when)
+    folder = f"{root}/20261231_153213"
+    assert not os.path.exists(os.path.join(local_path(folder), "_manifest"))
+    with pytest.raises(ValueError):
+        restore_snapshot(spark, folder, new_work_dir(spark, "restored"))
