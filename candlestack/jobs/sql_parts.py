@@ -18,6 +18,7 @@ def nan_null(x: str) -> str:
 
 # Rows of a minute table with NaN as null, the parsed bar time and the class of each row.
 def classified_cte(source: str = "minute_bars") -> str:
+    """CTEs ``nn`` and ``classified`` over the minute table named ``source``."""
     return f"""
 nn AS (
   SELECT symbol, line_no, ts,

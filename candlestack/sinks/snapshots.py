@@ -18,6 +18,7 @@ MANIFEST = "_manifest"
 
 
 def snapshot_name(as_of: dt.datetime) -> str:
+    """Folder name of a snapshot taken at ``as_of``: ``yyyyMMdd_HHmmss``."""
     return as_of.strftime("%Y%m%d_%H%M%S")
 
 

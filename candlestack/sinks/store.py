@@ -101,6 +101,7 @@ class MinuteStore:
         )
 
     def symbols(self) -> DataFrame:
+        """Distinct stored symbols."""
         return self.read().select("symbol").distinct()
 
 

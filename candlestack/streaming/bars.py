@@ -49,6 +49,7 @@ def stream_daily_ohlcv(lines: DataFrame, out_path: str, checkpoint: str) -> Stre
 
 
 def current_daily_ohlcv(spark: SparkSession, out_path: str) -> DataFrame:
+    """Current daily OHLCV bars kept by :func:`stream_daily_ohlcv`."""
     return ChangelogTable(out_path, ["symbol", "trade_date"]).current(spark, OHLCV_SCHEMA).select(*DAILY_OHLCV_COLUMNS)
 
 
@@ -100,6 +101,7 @@ def stream_minute_to_daily(lines: DataFrame, ohlcv_path: str, daily_path: str, c
 
 
 def current_daily_bars(spark: SparkSession, daily_path: str) -> DataFrame:
+    """Current daily bars with averages kept by :func:`stream_minute_to_daily`."""
     return read_daily_bars(spark, daily_path)
 
 
@@ -112,14 +114,17 @@ def stream_invalid_counts(lines: DataFrame, out_path: str, checkpoint: str) -> S
 
 
 def current_invalid_counts(spark: SparkSession, out_path: str) -> DataFrame:
+    """Current invalid-row counts kept by :func:`stream_invalid_counts`."""
     return ChangelogTable(out_path, ["symbol"]).current(spark, "symbol string, bad_count bigint")
 
 
 def bar_times_of_lines(lines: DataFrame) -> DataFrame:
+    """Symbol and parsed bar time of stored lines."""
     return lines.select("symbol", parse_bar_timestamp("ts").alias("bar_ts"))
 
 
 def bar_times_of_batches(batches: DataFrame) -> DataFrame:
+    """Symbol and bar time of every bar of usable vendor responses."""
     ok = batches.filter(batch_status() == "ok")
     return explode_batches(ok).select("symbol", "bar_ts")
 
@@ -136,4 +141,5 @@ def stream_high_water_marks(lines: DataFrame, batches: DataFrame, out_path: str,
 
 
 def current_high_water_marks(spark: SparkSession, out_path: str) -> DataFrame:
+    """Current latest bar time per symbol kept by :func:`stream_high_water_marks`."""
     return ChangelogTable(out_path, ["symbol"]).current(spark, "symbol string, last_ts timestamp_ntz")

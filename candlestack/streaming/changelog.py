@@ -22,6 +22,7 @@ class ChangelogTable:
         self.keys = list(keys)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        """Write one micro-batch's updated rows into its own folder."""
         batch.write.mode("overwrite").parquet(f"{self.path}/mb={batch_id}")
 
     def current(self, spark: SparkSession, schema: str | None = None) -> DataFrame:
