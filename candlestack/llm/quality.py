@@ -116,7 +116,8 @@ def rule_ledger(docs: DataFrame, key: str = "doc_id") -> DataFrame:
     failed = bits[0]
     for bit in bits[1:]:
         failed = failed.bitwiseOR(bit)
-    return measured(docs, key).withColumn("failed", failed.cast("bigint"))
+    # A generator keeps later filters above the measurements, which Spark would otherwise repeat inside each of them.
+    return measured(docs, key).withColumn("failed", failed.cast("bigint")).select(F.inline(F.array(F.struct("*"))))
 
 
 def passes(policy: Policy) -> Column:
