@@ -1,10 +1,12 @@
 """Score documents by how much better a target model predicts them than a background model.
 
-Both are word-pair models over one vocabulary: words and pairs are hashed to a
-fixed number of cells, which bounds the model however large the corpus is.
-The background counts cover all documents and are scaled to the target's size,
-so both models are smoothed alike.  A document's score is the mean difference of
-the two losses per word; below 0 it resembles the target more.
+Both are word-pair models with exact counts of every word and pair.  Documents
+are dealt into blocks.  Each block sends the counts of its own words and pairs,
+packed by ranges of their hashes, and gets back how often other blocks have
+them; no task or driver ever holds the counts of the whole corpus.  The
+background counts cover all documents and are scaled to the target's size, so
+both models are smoothed alike.  A document's score is the mean difference of the two losses per word;
+below 0 it resembles the target more.
 """
 
 from __future__ import annotations
@@ -18,73 +20,95 @@ from pyspark.sql import functions as F
 
 from candlestack.llm.text import mixed, slices, word_hashes
 
-# Cells for words, and as many for pairs.  More cells tell a larger vocabulary apart.
-CELLS = 1 << 20
-PARTS = 64
+# Words of a block, which one task holds in memory with their pairs.
+BLOCK_WORDS = 1 << 20
 SMOOTHING = 50.0
 
+_PARCEL = "part bigint, block bigint, size bigint, packed binary"
 
-def _cells(texts: pa.Array, cells: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each word's cell, its pair's cell (with the word before it in the text) and where texts begin."""
-    words, bounds = word_hashes(texts, fold_case=True)
-    before = np.zeros_like(words)
-    before[1:] = words[:-1]
-    before[bounds[:-1][np.diff(bounds) > 0]] = 0
-    pairs = mixed(before * np.uint64(0x9E3779B97F4A7C15) + words)
-    return (words % np.uint64(cells)).astype(np.int64), (pairs % np.uint64(cells)).astype(np.int64), bounds
 
+def _packed(*columns: np.ndarray) -> bytes:
+    """Whole numbers of equal count, compressed byte place by byte place, as most high bytes are 0."""
+    return pa.compress(np.stack([c.astype("<u8") for c in columns]).view(np.uint8).reshape(-1, 8).T.tobytes(), "zstd", asbytes=True)
 
-def _counted(batches: Iterator[pa.RecordBatch], cells: int) -> Iterator[pa.RecordBatch]:
-    """Counts of this task's words and pairs, of all texts and then of target texts, as sparse parts."""
-    counts = np.zeros((4, cells), dtype=np.uint32)
+
+def _unpacked(packed: bytes, size: int, columns: int) -> np.ndarray:
+    places = np.frombuffer(pa.decompress(packed, 8 * columns * size, "zstd"), np.uint8)
+    return np.ascontiguousarray(places.reshape(8, -1).T).view("<u8").reshape(columns, size)
+
+
+def _parcels(rows: list[tuple]) -> pa.Table:
+    columns = list(zip(*rows)) or [()] * 4
+    types = (pa.int64(), pa.int64(), pa.int64(), pa.binary())
+    return pa.table([pa.array(c, t) for c, t in zip(columns, types)], ["part", "block", "size", "packed"])
+
+
+def _counted(items: np.ndarray, target: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct items in order, each item's place among them, and their counts in all and in target texts."""
+    found, at = np.unique(items, return_inverse=True)
+    return found, at, np.bincount(at, minlength=len(found)), np.bincount(at[target], minlength=len(found))
+
+
+def _vocabulary(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for whole in batches:
         for batch in slices(whole, "text"):
-            words, pairs, bounds = _cells(batch.column("text"), cells)
+            words, bounds = word_hashes(batch.column("text"), fold_case=True)
             target = np.repeat(batch.column("target").to_numpy(zero_copy_only=False).astype(bool), np.diff(bounds))
-            for row, found in enumerate((words, pairs, words[target], pairs[target])):
-                np.add.at(counts[row], found, 1)
-    flat = counts.reshape(-1)
-    for part, own in enumerate(np.split(flat, PARTS)):
-        at = np.flatnonzero(own)
-        columns = [pa.array([part], pa.int64()), pa.array([at.astype(np.uint32).tobytes()], pa.binary()), pa.array([own[at].tobytes()], pa.binary())]
-        yield pa.record_batch(columns, ["part", "cells", "counts"])
-
-
-def _summed(rows: pa.Table, size: int) -> pa.Table:
-    total = np.zeros(size, dtype=np.float64)
-    for at, n in zip(rows["cells"], rows["counts"]):
-        total[np.frombuffer(at.as_py(), np.uint32)] += np.frombuffer(n.as_py(), np.uint32)
-    return pa.table({"part": rows["part"].slice(0, 1), "counts": pa.array([total.astype(np.float32).tobytes()], pa.binary())})
-
-
-def _loss(words: np.ndarray, pairs: np.ndarray, first: np.ndarray, word_counts: np.ndarray, pair_counts: np.ndarray) -> np.ndarray:
-    """Each word's loss in nats, given the word before it; the first word of a text has none."""
-    total = word_counts.sum(dtype=np.float64)
-    alone = (word_counts[words] + 1.0) / (total + len(word_counts))
-    seen = np.zeros(len(words))
-    seen[1:] = word_counts[words[:-1]]
-    seen[first] = 0.0
-    together = np.where(first, 0.0, pair_counts[pairs])
-    return -np.log((np.minimum(together, seen) + SMOOTHING * alone) / (seen + SMOOTHING))
-
-
-def _scored(batches: Iterator[pa.RecordBatch], model: np.ndarray) -> Iterator[pa.RecordBatch]:
-    for whole in batches:
-        for batch in slices(whole, "text"):
-            words, pairs, bounds = _cells(batch.column("text"), model.shape[1])
-            sizes = np.diff(bounds)
-            first = np.zeros(len(words), dtype=bool)
-            first[bounds[:-1][sizes > 0]] = True
-            means = []
-            for word_counts, pair_counts in (model[2:], model[:2]):
-                sums = np.concatenate([[0.0], np.cumsum(_loss(words, pairs, first, word_counts, pair_counts))])
-                means.append((sums[bounds[1:]] - sums[bounds[:-1]]) / np.maximum(sizes, 1))
-            empty = sizes == 0
-            losses = [pa.array(m, pa.float64(), mask=empty) for m in (*means, means[0] - means[1])]
-            yield pa.record_batch([batch.column("doc_id"), pa.array(sizes, pa.int64()), *losses], ["doc_id", "n_words", "target_loss", "background_loss", "difference"])
-
-
-def relevance(docs: DataFrame, target: Column, cells: int = CELLS) -> DataFrame:
+            found, _, n, n_target = _counted(words, target)
+            yield pa.record_batch([pa.array(found.view(np.int64)), pa.array(n), pa.array(n_target)], ["word", "n", "n_target"])
+
+
+class _Block:
+    """The words and pairs of a block's texts, with their counts in it."""
+
+    def __init__(self, docs: pa.Table):
+        words, self.bounds = word_hashes(docs["text"].combine_chunks(), fold_case=True)
+        self.sizes = np.diff(self.bounds)
+        self.first = np.zeros(len(words), dtype=bool)
+        self.first[self.bounds[:-1][self.sizes > 0]] = True
+        later = np.flatnonzero(~self.first)
+        pairs = mixed(words[later - 1] * np.uint64(0x9E3779B97F4A7C15) + words[later])
+        target = np.repeat(docs["target"].to_numpy().astype(bool), self.sizes)
+        self.items, at, self.n, self.n_target = _counted(np.concatenate([words, pairs]), np.concatenate([target, target[later]]))
+        self.words, self.pairs = at[: len(words)], np.zeros(len(words), dtype=np.int64)
+        self.pairs[later] = at[len(words) :]
+
+    def loss(self, counts: np.ndarray, total: float, vocabulary: int) -> np.ndarray:
+        """Each word's loss in nats, given the word before it; the first word of a text has none."""
+        alone = (counts[self.words] + 1.0) / (total + vocabulary)
+        seen = np.zeros(len(self.words))
+        seen[1:] = counts[self.words[:-1]]
+        seen[self.first] = 0.0
+        together = np.where(self.first, 0.0, counts[self.pairs])
+        return -np.log((together + SMOOTHING * alone) / (seen + SMOOTHING))
+
+
+def _own_counts(docs: pa.Table, parts: int) -> pa.Table:
+    """A block's items and counts, one row for each range of hashes."""
+    own, block = _Block(docs), docs["block"][0].as_py()
+    part = ((own.items >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
+    cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(part)]
+    return _parcels([
+        (int(part[a]), block, b - a, _packed(np.diff(own.items[a:b], prepend=np.uint64(0)), own.n[a:b], own.n_target[a:b]))
+        for a, b in zip(cuts, cuts[1:]) if b > a
+    ])
+
+
+def _others_counts(parcels: pa.Table) -> pa.Table:
+    """For each block's items in a range of hashes, in the same order, their counts in all other blocks."""
+    sizes = parcels["size"].to_pylist()
+    sent = [_unpacked(packed.as_py(), size, 3) for packed, size in zip(parcels["packed"], sizes)]
+    _, at = np.unique(np.concatenate([np.cumsum(s[0], dtype=np.uint64) for s in sent]), return_inverse=True)
+    others = []
+    for row in (1, 2):
+        own = np.concatenate([s[row] for s in sent]).astype(np.int64)
+        others.append(np.bincount(at, weights=own).astype(np.int64)[at] - own)
+    ends = np.cumsum(sizes).tolist()
+    keys = zip(parcels["part"].to_pylist(), parcels["block"].to_pylist(), sizes, ends)
+    return _parcels([(part, block, size, _packed(*(o[end - size : end] for o in others))) for part, block, size, end in keys])
+
+
+def relevance(docs: DataFrame, target: Column) -> DataFrame:
     """``doc_id, n_words, target_loss, background_loss, difference`` for every row of ``docs``.
 
     ``target`` is true on the rows that the target model learns from; null
@@ -94,17 +118,31 @@ def relevance(docs: DataFrame, target: Column, cells: int = CELLS) -> DataFrame:
     does not use are ignored; an empty table gives no rows.
     """
     rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"), F.coalesce(target, F.lit(False)).alias("target"))
-    counted = rows.select("text", "target").mapInArrow(lambda batches: _counted(batches, cells), "part bigint, cells binary, counts binary")
-    size = 4 * cells // PARTS
-    parts = counted.groupBy("part").applyInArrow(lambda part: _summed(part, size), "part bigint, counts binary").collect()
-    model = np.zeros((PARTS, size), dtype=np.float32)  # 16 MB at the default size
-    for row in parts:
-        model[row["part"]] = np.frombuffer(row["counts"], np.float32)
-    model = model.reshape(4, cells)
-    model[:2] *= max(1.0, float(model[2].sum(dtype=np.float64))) / max(1.0, float(model[0].sum(dtype=np.float64)))
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    words = rows.select("text", "target").mapInArrow(_vocabulary, "word bigint, n bigint, n_target bigint").groupBy("word").agg(F.sum("n").alias("n"), F.sum("n_target").alias("n_target"))
+    vocabulary, total, target_total = (x or 0 for x in words.agg(F.count("word"), F.sum("n"), F.sum("n_target")).first())
+    scale = max(1, target_total) / max(1, total)
+
+    # several blocks for each task, so that tasks get about equal shares
+    blocks = max(total // BLOCK_WORDS, 3 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    dealt = rows.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)))
+    own = dealt.groupBy("block").applyInArrow(lambda texts: _own_counts(texts, blocks), _PARCEL)
+    others = own.groupBy("part").applyInArrow(_others_counts, _PARCEL)
+
+    def scored(texts: pa.Table, parcels: pa.Table) -> pa.Table:
+        own, parcels = _Block(texts), parcels.sort_by("part")
+        if parcels.num_rows:
+            counts = [_unpacked(p.as_py(), size, 2) for p, size in zip(parcels["packed"], parcels["size"].to_pylist())]
+            n, n_target = np.concatenate(counts, axis=1).astype(np.int64)
+            own.n, own.n_target = own.n + n, own.n_target + n_target
+        means = []
+        for model, size in ((own.n_target, target_total), (own.n * scale, total * scale)):
+            sums = np.concatenate([[0.0], np.cumsum(own.loss(model, size, vocabulary))])
+            means.append((sums[own.bounds[1:]] - sums[own.bounds[:-1]]) / np.maximum(own.sizes, 1))
+        losses = [pa.array(m, pa.float64(), mask=own.sizes == 0) for m in (*means, means[0] - means[1])]
+        return pa.table([texts["doc_id"], pa.array(own.sizes, pa.int64()), *losses], ["doc_id", "n_words", "target_loss", "background_loss", "difference"])
+
     schema = "doc_id bigint, n_words bigint, target_loss double, background_loss double, difference double"
-    return rows.select("doc_id", "text").mapInArrow(lambda batches: _scored(batches, shared.value), schema)
+    return dealt.groupBy("block").cogroup(others.groupBy("block")).applyInArrow(scored, schema)
 
 
 def relevance_report(spark, tables_dir: str) -> DataFrame:

@@ -1,4 +1,6 @@
+import math
 import os
+from collections import Counter
 from pathlib import Path
 from zlib import crc32
 
@@ -164,6 +166,32 @@ def test_relevance_tells_good_texts_from_others(spark):
     assert relevance(brute.frame(spark, []), F.lit(True)).count() == 0
 
 
+def test_relevance_counts_every_word_and_pair_exactly(spark):
+    # made-up texts with more distinct pairs than a table of 2^20 cells tells apart
+    rng = np.random.default_rng(5)
+    texts = [" ".join(map(str, rng.integers(0, 40_000, 20_000))) for _ in range(80)] + ["1 2 3 1 2", "1 2 3 1 2", "A a b", None]
+    rows = [(i // 2 if i > 79 else i, t, *[None] * 6) for i, t in enumerate(texts)]
+    found = relevance(brute.frame(spark, rows), F.col("doc_id") % 3 == 1).collect()
+    counts = {True: Counter(), False: Counter()}
+    for doc_id, content, *_ in rows:
+        words = (content or "").lower().split()
+        for which in {False, doc_id % 3 == 1}:
+            counts[which].update(words)
+            counts[which].update(zip(words, words[1:]))
+    vocabulary = sum(isinstance(item, str) for item in counts[False])
+    totals = {which: sum(n for item, n in c.items() if isinstance(item, str)) for which, c in counts.items()}
+
+    def loss(words, which):
+        scale, c = (1 if which else totals[True] / totals[False]), counts[which]
+        alone = [(c[w] * scale + 1) / (totals[True] + vocabulary) for w in words]
+        later = [(c[pair] * scale + 50 * p) / (c[pair[0]] * scale + 50) for pair, p in zip(zip(words, words[1:]), alone[1:])]
+        return -sum(map(math.log, [alone[0], *later])) / len(words)
+
+    want = [(i, len(w), loss(w, True), loss(w, False)) if (w := (t or "").lower().split()) else (i, 0, -1, -1) for i, t, *_ in rows]
+    got = [(r.doc_id, r.n_words, *(-1 if x is None else x for x in (r.target_loss, r.background_loss))) for r in found]
+    assert np.array(sorted(got)) == pytest.approx(np.array(sorted(want)), rel=1e-9)
+
+
 def test_empty_table(spark):
     docs = brute.frame(spark, [])
     assert rule_ledger(docs).count() == mixed(docs).count() == packed(docs, TOKENIZER.read_bytes()).count() == 0
