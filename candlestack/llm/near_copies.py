@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlestack.llm.components import components
-from candlestack.llm.text import cut_lineage, mixed, powers, slices, word_hashes
+from candlestack.llm.text import cut_lineage, mixed, powers, row_key, slices, word_hashes
 
 SHINGLE_WORDS = 5
 SIMILARITY = 85  # per cent of the union that two sets have in common
@@ -99,11 +99,12 @@ def _sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             offsets = pa.array(np.arange(0, len(sets) * BANDS + 1, BANDS, dtype=np.int32))
             columns = [
                 batch.column("doc_id"),
+                batch.column("key"),
                 pa.array([len(s) for s in sets], pa.int64()),
                 pa.array([_name(s) for s in sets], pa.int64()),
                 pa.ListArray.from_arrays(offsets, pa.array(bands.reshape(-1))),
             ]
-            yield pa.record_batch(columns, ["doc_id", "n_shingles", "node", "bands"])
+            yield pa.record_batch(columns, ["doc_id", "key", "n_shingles", "node", "bands"])
 
 
 def _differences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -117,7 +118,7 @@ def _differences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 if batch.column("centre")[i].as_py() != centre:
                     centre = batch.column("centre")[i].as_py()
                     centre_set = shingle_sets(batch.column("centre_text").slice(i, 1))[0]
-                # a row whose doc_id also belongs to another text is not the set that was sketched
+                # a row whose key also belongs to another text is not the set that was sketched
                 if _name(own) == node and _name(centre_set) == centre:
                     rows.append((node, family, len(own), np.setxor1d(own, centre_set, assume_unique=True).astype(np.int64), len(centre_set)))
             columns = list(zip(*rows)) or [()] * 5
@@ -171,14 +172,15 @@ def near_copies(docs: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
     of their union in common; ``component_id`` is the smallest ``doc_id`` that
     links lead to, and that document is kept.  ``similarity`` is at least 80.
     Texts without words, null ones included, are linked with nothing.  Rows
-    without ``doc_id`` are linked to texts with equal sets only.  Repeated rows
-    are in one group, and those with its smallest ``doc_id`` are all kept.
+    without ``doc_id`` are linked like others but name no group that has an id.
+    Repeated rows are in one group, and those with its smallest ``doc_id`` are
+    all kept.
     Columns other than ``doc_id`` and ``text`` are ignored; an empty table gives
     no rows.
     """
-    texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    rows = cut_lineage(texts.mapInArrow(_sketched, "doc_id bigint, n_shingles bigint, node bigint, bands array<bigint>"))
-    sets = rows.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.any_value("bands").alias("bands"))
+    texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"), row_key().alias("key"))
+    rows = cut_lineage(texts.mapInArrow(_sketched, "doc_id bigint, key bigint, n_shingles bigint, node bigint, bands array<bigint>"))
+    sets = rows.where("node is not null").groupBy("node").agg(F.min("key").alias("key"), F.any_value("bands").alias("bands"))
     held = sets.select("node", F.explode("bands").alias("bucket"))
     sizes = held.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
     shared = cut_lineage(held.join(sizes, "bucket"))
@@ -190,8 +192,8 @@ def near_copies(docs: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
     families = cut_lineage(components(stars).withColumnRenamed("component", "family"))
     centres = families.join(scores, "node").groupBy("family").agg(F.max(rank)["node"].alias("centre"))
 
-    wanted = families.join(sets.select("node", "doc_id"), "node").join(texts, "doc_id").select("node", "family", "text")
-    middle = centres.join(wanted.select(F.col("node").alias("centre"), F.col("text").alias("centre_text")), "centre")
+    wanted = families.join(sets.select("node", "key"), "node").join(texts.select("key", "text"), "key").select("node", "family", "text")
+    middle = centres.join(wanted.select(F.col("node").alias("centre"), F.col("text").alias("centre_text")), "centre").dropDuplicates(["family"])
     members = cut_lineage(
         wanted.join(middle, "family").select("node", "family", "text", "centre", "centre_text")
         .mapInArrow(_differences, "node bigint, family bigint, n bigint, differs array<bigint>, n_centre bigint")

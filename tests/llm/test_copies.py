@@ -54,6 +54,16 @@ def test_near_copies_in_a_wide_family(spark):
     assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in found} == brute.near_copies(rows)
 
 
+def test_near_copies_around_a_text_without_id(spark):
+    # made-up copies of a text that only rows without doc_id hold, each with one word changed, so it is their centre
+    words = [f"w{i}" for i in range(200)]
+    texts = [" ".join([*words[:at], "new", *words[at + 1 :]]) for at in range(5, 200, 10)]
+    rows = [(i, t, *[None] * 6) for i, t in enumerate(texts)] + [(None, " ".join(words), *[None] * 6)] * 2
+    found = near_copies(brute.frame(spark, rows)).collect()
+    assert {r.component_id for r in found} == {0}
+    assert [r.doc_id for r in found if r.kept] == [0]
+
+
 def test_sketches_are_filled_and_estimate_similarity():
     rng = np.random.default_rng(1)
     pool = rng.integers(0, 1 << 63, 1500).astype(np.uint64)
