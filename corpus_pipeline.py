@@ -28,8 +28,8 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one document of each group of nearly equal texts."""
-    return without_near_copies(docs)
+    """Keep one document of each group of texts that have 80 per cent or more in common."""
+    return without_near_copies(docs, similarity=80)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

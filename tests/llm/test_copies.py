@@ -1,6 +1,7 @@
 import os
 import random
 
+import corpus_pipeline
 from candlestack.llm.components import components
 from candlestack.llm.exact_copies import CuckooIndex, exact_copies, without_exact_copies
 from candlestack.llm.near_copies import near_copies, sketches, without_near_copies
@@ -64,6 +65,16 @@ def test_near_copies_around_a_text_without_id(spark):
     assert [r.doc_id for r in found if r.kept] == [0]
 
 
+def test_pipeline_drops_copies_from_80_per_cent_on(spark):
+    # made-up texts of 96 shingles; two changed words leave 86 of 106 in common, three leave 81 of 111
+    words = [f"w{i}" for i in range(100)]
+    changed = lambda *at: " ".join("new" if i in at else w for i, w in enumerate(words))
+    rows = [(i, t, *[None] * 6) for i, t in enumerate([changed(), changed(20, 60)])]
+    assert [r.doc_id for r in corpus_pipeline.drop_near_copies(spark, brute.frame(spark, rows), "").collect()] == [0]
+    rows[1] = (1, changed(20, 50, 80), *[None] * 6)
+    assert corpus_pipeline.drop_near_copies(spark, brute.frame(spark, rows), "").count() == 2
+
+
 def test_sketches_are_filled_and_estimate_similarity():
     rng = np.random.default_rng(1)
     pool = rng.integers(0, 1 << 63, 1500).astype(np.uint64)
