@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candlestack.llm.text import cut_lineage
+from candlestack.llm.text import cut_lineage, one_of_each, row_key
 
 SLOTS = 4
 MOVES = 200
@@ -102,7 +102,7 @@ def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         texts = batch.column("text").cast(pa.large_binary())
         digests = [sha256((t.as_py() or b"").lower()).digest() for t in texts]
-        yield pa.record_batch([batch.column("doc_id"), pa.array(digests, pa.binary())], ["doc_id", "digest"])
+        yield pa.record_batch([batch.column("doc_id"), batch.column("key"), pa.array(digests, pa.binary())], ["doc_id", "key", "digest"])
 
 
 def _merged(batches: Iterator[pa.RecordBatch], live: int) -> Iterator[pa.RecordBatch]:
@@ -129,6 +129,17 @@ def _merged(batches: Iterator[pa.RecordBatch], live: int) -> Iterator[pa.RecordB
     yield taken(len(index))
 
 
+def _grouped(docs: DataFrame, live: int) -> DataFrame:
+    """``digest, doc_id, key, keep_id, group_size`` for every row."""
+    rows = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"), row_key().alias("key"))
+    rows = cut_lineage(rows.mapInArrow(_digests, "doc_id bigint, key bigint, digest binary"))
+    schema = "digest binary, keep_id bigint, group_size bigint"
+    each = rows.select("digest", F.col("doc_id").alias("keep_id"), F.lit(1).cast("bigint").alias("group_size"))
+    merge = lambda batches: _merged(batches, live)
+    groups = each.mapInArrow(merge, schema).repartition("digest").sortWithinPartitions("digest").mapInArrow(merge, schema)
+    return rows.join(groups, "digest")
+
+
 def exact_copies(docs: DataFrame, live: int = LIVE_DIGESTS) -> DataFrame:
     """Which row of each group of equal texts stays: the one with the largest ``doc_id``.
 
@@ -138,21 +149,15 @@ def exact_copies(docs: DataFrame, live: int = LIVE_DIGESTS) -> DataFrame:
     repeat both ``doc_id`` and text count as one document that is kept or
     dropped together, each adding to ``group_size``.  An empty table gives none.
     """
-    rows = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
-    rows = cut_lineage(rows.mapInArrow(_digests, "doc_id bigint, digest binary"))
-    schema = "digest binary, keep_id bigint, group_size bigint"
-    each = rows.select("digest", F.col("doc_id").alias("keep_id"), F.lit(1).cast("bigint").alias("group_size"))
-    merge = lambda batches: _merged(batches, live)
-    groups = each.mapInArrow(merge, schema).repartition("digest").sortWithinPartitions("digest").mapInArrow(merge, schema)
-    return rows.join(groups, "digest").select(
+    return _grouped(docs, live).select(
         "doc_id", "digest", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept")
     )
 
 
 def without_exact_copies(docs: DataFrame) -> DataFrame:
-    """``docs`` without the rows that :func:`exact_copies` drops; all columns stay."""
-    dropped = exact_copies(docs).where("not kept").select(F.col("doc_id").alias("_dropped")).distinct()
-    return docs.join(dropped, docs["doc_id"].eqNullSafe(dropped["_dropped"]), "left_anti")
+    """``docs`` with exactly one row of each group of equal texts, one with the largest ``doc_id``; all columns stay."""
+    copies = _grouped(docs, LIVE_DIGESTS).where("group_size > 1")
+    return one_of_each(docs, copies.select("key", F.col("digest").alias("group"), F.col("doc_id").alias("rank")))
 
 
 def exact_copy_report(spark, tables_dir: str) -> DataFrame:

@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlestack.llm.components import components
-from candlestack.llm.text import cut_lineage, mixed, powers, row_key, slices, word_hashes
+from candlestack.llm.text import cut_lineage, mixed, one_of_each, powers, row_key, slices, word_hashes
 
 SHINGLE_WORDS = 5
 SIMILARITY = 85  # per cent of the union that two sets have in common
@@ -165,19 +165,8 @@ def _left_over(members: DataFrame, merged: DataFrame, similarity: int) -> DataFr
     return found.select(F.col("node").alias("a"), F.col("node_b").alias("b")).distinct()
 
 
-def near_copies(docs: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
-    """Groups of nearly equal documents: ``doc_id, n_shingles, component_id, kept`` for every row.
-
-    Two documents are linked when their shingle sets have ``similarity`` per cent
-    of their union in common; ``component_id`` is the smallest ``doc_id`` that
-    links lead to, and that document is kept.  ``similarity`` is at least 80.
-    Texts without words, null ones included, are linked with nothing.  Rows
-    without ``doc_id`` are linked like others but name no group that has an id.
-    Repeated rows are in one group, and those with its smallest ``doc_id`` are
-    all kept.
-    Columns other than ``doc_id`` and ``text`` are ignored; an empty table gives
-    no rows.
-    """
+def _placed(docs: DataFrame, similarity: int) -> DataFrame:
+    """``doc_id, key, n_shingles, component`` for every row; texts without words have no component."""
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"), row_key().alias("key"))
     rows = cut_lineage(texts.mapInArrow(_sketched, "doc_id bigint, key bigint, n_shingles bigint, node bigint, bands array<bigint>"))
     sets = rows.where("node is not null").groupBy("node").agg(F.min("key").alias("key"), F.any_value("bands").alias("bands"))
@@ -205,7 +194,23 @@ def near_copies(docs: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
     more = _similar(_left_over(members, merged, similarity), members, similarity)
     merged = components(links.unionByName(more))
 
-    placed = rows.select("doc_id", "n_shingles", "node").join(merged, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    return rows.select("doc_id", "key", "n_shingles", "node").join(merged, "node", "left").withColumn("component", F.coalesce("component", "node"))
+
+
+def near_copies(docs: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
+    """Groups of nearly equal documents: ``doc_id, n_shingles, component_id, kept`` for every row.
+
+    Two documents are linked when their shingle sets have ``similarity`` per cent
+    of their union in common; ``component_id`` is the smallest ``doc_id`` that
+    links lead to, and that document is kept.  ``similarity`` is at least 80.
+    Texts without words, null ones included, are linked with nothing.  Rows
+    without ``doc_id`` are linked like others but name no group that has an id.
+    Repeated rows are in one group, and those with its smallest ``doc_id`` are
+    all kept.
+    Columns other than ``doc_id`` and ``text`` are ignored; an empty table gives
+    no rows.
+    """
+    placed = _placed(docs, similarity)
     least = placed.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("least"))
     component_id = F.coalesce("least", "doc_id")
     return placed.join(least, "component", "left").select(
@@ -214,9 +219,9 @@ def near_copies(docs: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
 
 
 def without_near_copies(docs: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
-    """``docs`` with one document of each group of nearly equal ones; all columns stay."""
-    dropped = near_copies(docs, similarity).where("not kept").select(F.col("doc_id").alias("_dropped")).distinct()
-    return docs.join(dropped, docs["doc_id"].eqNullSafe(dropped["_dropped"]), "left_anti")
+    """``docs`` with exactly one row of each group of nearly equal texts, one with the smallest ``doc_id``; all columns stay."""
+    placed = _placed(docs, similarity).where("component is not null")
+    return one_of_each(docs, placed.select("key", F.col("component").alias("group"), F.bitwise_not("doc_id").alias("rank")))
 
 
 def near_copy_report(spark, tables_dir: str) -> DataFrame:

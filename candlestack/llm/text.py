@@ -37,6 +37,25 @@ def row_key() -> Column:
     return F.xxhash64(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
 
 
+def one_of_each(docs: DataFrame, judged: DataFrame) -> DataFrame:
+    """``docs`` with exactly one row of each group of ``judged``; rows that are in no group all stay.
+
+    ``judged`` has ``key, group, rank`` for every row of a group, ``key`` being its
+    :func:`row_key`.  The row with the largest rank stays, one without rank only
+    if no other has one.  Of rows with the same ``doc_id`` and text, any may stay.
+    """
+    rows = judged.groupBy("group", "key").agg(F.count(F.lit(1)).alias("n"), F.max("rank").alias("rank"))
+    best = rows.groupBy("group").agg(F.sum("n").alias("size"), F.max(F.struct("rank", "key"))["key"].alias("best")).where("size > 1")
+    other = rows.join(best, "group").where("key <> best or n > 1")
+    other = cut_lineage(other.select(F.col("key").alias("_row_key"), (F.col("key") == F.col("best")).alias("repeated")))
+    keyed = docs.withColumn("_row_key", row_key())
+    left = keyed.join(other.select("_row_key"), "_row_key", "left_anti")
+    repeated = other.where("repeated").select("_row_key")
+    if not repeated.isEmpty():
+        left = left.unionByName(keyed.join(repeated, "_row_key", "left_semi").dropDuplicates(["_row_key"]))
+    return left.drop("_row_key")
+
+
 def word_count(text: Column) -> Column:
     """Number of words; 0 for a null text."""
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("bigint")

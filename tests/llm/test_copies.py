@@ -106,6 +106,15 @@ def test_rows_without_id_and_repeated_rows(spark):
     assert without_repeated_passages(docs).count() == 5
 
 
+def test_one_row_of_each_group_stays(spark):
+    a, b, c, d = (" ".join(f"{x}{i}" for i in range(30)) for x in "abcd")
+    pairs = [(None, a), (1, a), (None, b), (5, c), (5, a), (None, d), (None, d), (7, "one row twice"), (7, "one row twice")]
+    docs = brute.frame(spark, [(i, t, *[None] * 6) for i, t in pairs])
+    for operator, kept in ((without_exact_copies, 5), (without_near_copies, 1)):
+        want = [(kept, a), (None, b), (5, c), (None, d), (7, "one row twice")]
+        assert sorted((r.text, r.doc_id) for r in operator(docs).collect()) == sorted((t, i) for i, t in want)
+
+
 def test_empty_table(spark):
     docs = brute.frame(spark, [])
     for operator in (exact_copies, near_copies, without_repeated_passages):
