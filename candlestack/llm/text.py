@@ -88,14 +88,25 @@ _FOLDED = _CODES.copy()
 _FOLDED[65:91] = _CODES[97:123]
 _IS_SPACE = np.zeros(256, dtype=bool)
 _IS_SPACE[[32, 9, 10, 11, 12, 13]] = True
+# Every ASCII character other than a letter or digit; the bytes of other characters are all above 127.
+NOT_ALPHANUMERIC = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 _UP, _DOWN = powers(_BASE, CHUNK_BYTES + 1), powers(_INVERSE, CHUNK_BYTES + 1)
 
 
-def _hash_chunk(data: np.ndarray, breaks: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The UTF-8 bytes of a string array and the offsets where texts begin and end; null texts are empty."""
+    texts = texts.cast(pa.large_binary()).fill_null(b"")
+    buffers = texts.buffers()
+    offsets = np.frombuffer(buffers[1], dtype=np.int64)[texts.offset : texts.offset + len(texts) + 1]
+    data = np.frombuffer(buffers[2], dtype=np.uint8) if buffers[2] is not None else np.zeros(0, np.uint8)
+    return data, offsets
+
+
+def _hash_chunk(data: np.ndarray, breaks: np.ndarray, codes: np.ndarray, between: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Starts and hashes of the words in ``data``; ``breaks`` are positions where a text begins."""
     n = len(data)
     up, down = (_UP, _DOWN) if n < len(_UP) else (powers(_BASE, n + 1), powers(_INVERSE, n + 1))
-    solid = ~_IS_SPACE[data]
+    solid = ~between[data]
     first = solid.copy()
     first[1:] &= ~solid[:-1]
     last = solid.copy()
@@ -109,18 +120,16 @@ def _hash_chunk(data: np.ndarray, breaks: np.ndarray, codes: np.ndarray) -> tupl
     return starts, mixed((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
 
 
-def word_hashes(texts: pa.Array, fold_case: bool = False) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(texts: pa.Array, fold_case: bool = False, between: np.ndarray = _IS_SPACE) -> tuple[np.ndarray, np.ndarray]:
     """64-bit hashes of all words of a string array, and where each text's words begin.
 
     Text ``i`` has the hashes from ``bounds[i]`` to ``bounds[i + 1]``; a null or
-    blank text has none.  ``fold_case`` lower-cases A-Z only.  Long texts are
-    hashed in pieces that end between words, so memory follows the piece.
+    blank text has none.  ``fold_case`` lower-cases A-Z only.  ``between`` marks
+    the 256 byte values that separate words.  Long texts are hashed in pieces that
+    end between words, so memory follows the piece.
     """
     codes = _FOLDED if fold_case else _CODES
-    texts = texts.cast(pa.large_binary()).fill_null(b"")
-    buffers = texts.buffers()
-    offsets = np.frombuffer(buffers[1], dtype=np.int64)[texts.offset : texts.offset + len(texts) + 1]
-    data = np.frombuffer(buffers[2], dtype=np.uint8) if buffers[2] is not None else np.zeros(0, np.uint8)
+    data, offsets = text_bytes(texts)
     at, end = int(offsets[0]), int(offsets[-1])
     starts, hashes = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
     while at < end:
@@ -128,7 +137,7 @@ def word_hashes(texts: pa.Array, fold_case: bool = False) -> tuple[np.ndarray, n
         size = CHUNK_BYTES
         while to < end:  # a word that is cut moves to the next piece as a whole
             text_start = int(offsets[np.searchsorted(offsets, to, side="right") - 1])
-            spaces = np.flatnonzero(_IS_SPACE[data[max(at, text_start) : to]])
+            spaces = np.flatnonzero(between[data[max(at, text_start) : to]])
             cut = max(at, text_start) + int(spaces[-1]) + 1 if len(spaces) else text_start
             if cut > at:
                 to = cut
@@ -136,7 +145,7 @@ def word_hashes(texts: pa.Array, fold_case: bool = False) -> tuple[np.ndarray, n
             size *= 2
             to = min(end, at + size)
         breaks = offsets[np.searchsorted(offsets, at) : np.searchsorted(offsets, to, side="right")] - at
-        s, h = _hash_chunk(data[at:to], breaks, codes)
+        s, h = _hash_chunk(data[at:to], breaks, codes, between)
         starts.append(s + at)
         hashes.append(h)
         at = to
