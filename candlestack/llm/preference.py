@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from candlestack.llm.text import CHUNK_BYTES, slices, text_bytes, word_hashes
 
-# Labelled documents that the model is fitted on, about; more are sampled by a hash of the whole row.
+# Labelled documents that the model is fitted on, about; more are sampled by a hash of doc_id.
 TRAINING_DOCS = 20_000
 # Partners of each document of the rarer label.
 PARTNERS = 20
@@ -120,19 +120,21 @@ def _feature_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     for whole in batches:
         for batch in slices(whole, "text"):
             rows = pa.array(list(features(batch.column("text"))), pa.list_(pa.float64()))
-            yield pa.record_batch([batch.column("good"), batch.column("key"), rows], ["good", "key", "features"])
+            yield pa.record_batch([batch.column("doc_id"), batch.column("good"), rows], ["doc_id", "good", "features"])
 
 
-def fitted(labelled: DataFrame, docs: int = TRAINING_DOCS) -> Preferences:
-    """A model from about ``docs`` rows of ``text`` and ``good``; rows without ``good`` are left out.
+def fitted(docs: DataFrame, labels: DataFrame, most: int = TRAINING_DOCS) -> Preferences:
+    """A model from about ``most`` of the ``labels``, which have one row of ``doc_id, good`` for each id.
 
     Each sampled document of the rarer label is compared with ``PARTNERS`` of the
-    other label.  The driver receives a few hundred bytes for each sampled row.
+    other label.  If several rows of ``docs`` share an id, one of them is learnt
+    from.  The driver receives a few hundred bytes for each sampled label.
     """
-    usable = labelled.where("good is not null").withColumn("key", F.xxhash64("doc_id", "text"))
-    share = docs / max(docs, usable.count())
-    sample = usable.where(F.pmod("key", F.lit(1 << 20)) < share * (1 << 20)).select("good", "key", "text")
-    found = sample.mapInArrow(_feature_rows, "good boolean, key bigint, features array<double>").toPandas().sort_values("key")
+    share = most / max(most, labels.count())
+    sample = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < share * (1 << 20))
+    texts = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")  # about ``most`` rows are broadcast
+    rows = texts.select("doc_id", "good", "text").mapInArrow(_feature_rows, "doc_id bigint, good boolean, features array<double>")
+    found = rows.groupBy("doc_id").agg(F.min(F.struct("good", "features")).alias("row")).select("doc_id", "row.*").toPandas().sort_values("doc_id")
     if found.empty:
         width = features(pa.array([""])).shape[1]
         return learnt(np.zeros((0, width)), np.zeros(0, int), np.zeros(0, int), 0.0)
@@ -168,8 +170,8 @@ def judged(docs: DataFrame, labels: DataFrame, held_out: Column, training_docs:
         F.coalesce(held_out, F.lit(False)).alias("held_out"),
     )
     agreed = labels.groupBy(F.col("doc_id").cast("bigint").alias("doc_id")).agg(F.min("good").alias("good"), F.max("good").alias("most"))
-    agreed = agreed.where("good = most").drop("most")
-    model = docs.sparkSession.sparkContext.broadcast(fitted(rows.where("not held_out").join(agreed, "doc_id"), training_docs))
+    agreed = agreed.where("doc_id is not null and good = most").drop("most")
+    model = docs.sparkSession.sparkContext.broadcast(fitted(rows.where("not held_out"), agreed, training_docs))
     texts = rows.select("doc_id", "held_out", "text")
     return texts.mapInArrow(lambda batches: _scored(batches, model.value), "doc_id bigint, held_out boolean, score double, predicted int")
 
