@@ -116,7 +116,7 @@ def _lists(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
 
 def _aligned(batches: Iterator[pa.RecordBatch], a: Tokenizer, b: Tokenizer) -> Iterator[pa.RecordBatch]:
     for whole in batches:
-        for batch in slices(whole, "text", 2 * CHUNK_BYTES):
+        for batch in slices(whole, "text", CHUNK_BYTES):
             texts = batch.column("text").fill_null("")
             used = np.diff(text_bytes(texts)[1]) > 0
             sides = [(t, *_encoded(t, pc.if_else(pa.array(used), texts, ""))) for t in (a, b)]
@@ -136,6 +136,12 @@ def _aligned(batches: Iterator[pa.RecordBatch], a: Tokenizer, b: Tokenizer) -> I
             yield pa.record_batch([batch.column("doc_id"), *map(_lists, ids, bounds), *sizes], ["doc_id", "a_ids", "b_ids", "a_sizes", "b_sizes"])
 
 
+def _texts_and_aligner(docs: DataFrame, byte_level_json: bytes, piece_model: bytes) -> tuple[DataFrame, Callable]:
+    files = docs.sparkSession.sparkContext.broadcast((byte_level_json, piece_model))  # two vocabulary files
+    texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    return texts, lambda batches: _aligned(batches, byte_level(files.value[0]), word_pieces(files.value[1]))
+
+
 def aligned(docs: DataFrame, byte_level_json: bytes, piece_model: bytes) -> DataFrame:
     """The tokens of both tokenizers for every row of ``docs``, and how many each group has on both sides.
 
@@ -145,9 +151,8 @@ def aligned(docs: DataFrame, byte_level_json: bytes, piece_model: bytes) -> Data
     tokens.  Repeated rows and rows without ``doc_id`` get a line each; other
     columns are ignored; an empty table gives none.
     """
-    files = docs.sparkSession.sparkContext.broadcast((byte_level_json, piece_model))  # two vocabulary files
-    texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    return texts.mapInArrow(lambda batches: _aligned(batches, byte_level(files.value[0]), word_pieces(files.value[1])), ALIGNED)
+    texts, align = _texts_and_aligner(docs, byte_level_json, piece_model)
+    return texts.mapInArrow(align, ALIGNED)
 
 
 @lru_cache(maxsize=1)
@@ -210,17 +215,19 @@ def _rated(batches: Iterator[pa.RecordBatch], links: np.ndarray, n: np.ndarray,
         yield pa.record_batch([*(batch.column(c) for c in kept), *columns], [*kept, "n_best", "count_sum"])
 
 
-def link_quality(alignments: DataFrame) -> DataFrame:
-    """How well each text's links agree with those of all texts, for a result of :func:`aligned`.
+def link_quality(docs: DataFrame, byte_level_json: bytes, piece_model: bytes) -> DataFrame:
+    """How well each text's links agree with those of all texts, one row for each row of :func:`aligned`.
 
     The result has ``doc_id, n_a, n_b, n_groups, n_links, groups_sha256, n_best,
     count_sum``.  A link's count is how often the corpus has it; ``n_best`` are
-    the links with the highest count for their second token.
+    the links with the highest count for their second token.  Groups are summed
+    up in the task that aligns them, so the token lists never leave it.
     """
-    spark = alignments.sparkSession
+    spark = docs.sparkSession
+    rows, align = _texts_and_aligner(docs, byte_level_json, piece_model)
     sizes = "doc_id bigint, n_a bigint, n_b bigint, n_groups bigint, n_links bigint, groups_sha256 string"
     stored = f"{new_work_dir(spark, 'alignment')}/links"
-    alignments.mapInArrow(_summed, f"{sizes}, links array<bigint>, times array<int>").write.parquet(stored)
+    rows.mapInArrow(lambda batches: _summed(align(batches)), f"{sizes}, links array<bigint>, times array<int>").write.parquet(stored)
     texts = spark.read.parquet(stored)
     # Of two linked tokens one ends with the other, so there are no more links than bytes in both vocabularies.
     totals = texts.select("links", "times").mapInArrow(_link_totals, "link bigint, n bigint").groupBy("link").agg(F.sum("n").alias("n"))
@@ -238,4 +245,4 @@ def default_piece_model() -> bytes:
 def alignment_report(spark, tables_dir: str) -> DataFrame:
     """How the tokens of a byte-level and a sentence-piece tokenizer align in every document."""
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
-    return link_quality(aligned(docs, default_tokenizer(), default_piece_model()))
+    return link_quality(docs, default_tokenizer(), default_piece_model())

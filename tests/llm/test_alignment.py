@@ -73,9 +73,9 @@ def test_groups_and_link_counts_match_a_plain_walk(spark):
             doc_id, sum(len(a) for a, _ in groups), sum(len(b) for _, b in groups), len(groups), len(groups),
             sha256(written.encode()).hexdigest() if groups else "", sum(n == best[b] for n, b in counts), sum(n for n, _ in counts),
         ] += 1
-    found = aligned(brute.frame(spark, rows), default_tokenizer(), default_piece_model())
-    assert Counter(map(tuple, link_quality(found).collect())) == expected
-    for r in found.where("doc_id >= 1000").collect():
+    tokenizers = default_tokenizer(), default_piece_model()
+    assert Counter(map(tuple, link_quality(brute.frame(spark, rows), *tokenizers).collect())) == expected
+    for r in aligned(brute.frame(spark, rows), *tokenizers).where("doc_id >= 1000").collect():
         a, b = iter(r.a_ids), iter(r.b_ids)
         groups = [([next(a) for _ in range(i)], [next(b) for _ in range(j)]) for i, j in zip(r.a_sizes, r.b_sizes)]
         assert groups == dict(plain)[r.doc_id]
@@ -84,5 +84,5 @@ def test_groups_and_link_counts_match_a_plain_walk(spark):
 @pytest.mark.parametrize("texts", [[], [None, ""]])
 def test_nothing_to_align(spark, texts):
     docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
-    found = link_quality(aligned(docs, default_tokenizer(), default_piece_model())).collect()
+    found = link_quality(docs, default_tokenizer(), default_piece_model()).collect()
     assert [tuple(r)[1:] for r in found] == [(0, 0, 0, 0, "", 0, 0)] * len(texts)
