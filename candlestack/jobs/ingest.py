@@ -1,8 +1,8 @@
 """Jobs of the incremental load: checkpoints, plans, vendor responses and store updates.
 
-Jobs that change the stored minute table first copy ``minute_bars`` into a
-fresh store under the session's working folder, so the input tables are never
-modified.
+Jobs that change the stored minute table do so in a fresh store under the
+session's working folder.  It reads ``minute_bars`` in place and holds only new
+lines, so the input tables are neither copied nor modified.
 """
 
 from __future__ import annotations
@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 from candlestack.jobs.sql_parts import (
     BAR_TS_SQL,
     DAILY_FROM_CLASSIFIED_CTE,
+    MINUTE_FILE_LINES_CTE,
     RUN_CTE,
     batch_status_sql,
     classified_cte,
+    run_cte,
     unnest_sql,
 )
 from candlestack.operators import incremental as I
@@ -24,6 +26,7 @@ from candlestack.plans import ingest as P
 from candlestack.session import new_work_dir
 from candlestack.sinks.store import MinuteStore, lines_of_run
 from candlestack.sources.category_doc import scan_category_doc
+from candlestack.sources.minute_csv import quarantine_corrupt_symbols, scan_minute_csv
 from candlestack.sources.tables import read_table
 
 
@@ -31,10 +34,9 @@ def _t(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return read_table(spark, tables_dir, name)
 
 
-def copy_store(spark: SparkSession, tables_dir: str) -> MinuteStore:
-    """A new store under the working folder holding the rows of ``minute_bars``."""
-    store = MinuteStore(spark, new_work_dir(spark, "minute-store"))
-    return store.create(_t(spark, tables_dir, "minute_bars"))
+def store_on_tables(spark: SparkSession, tables_dir: str) -> MinuteStore:
+    """A new store under the working folder that starts with the rows of ``minute_bars``."""
+    return MinuteStore(spark, new_work_dir(spark, "minute-store")).adopt(f"{tables_dir.rstrip('/')}/minute_bars.parquet")
 
 
 def high_water_marks(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -155,7 +157,7 @@ FROM o GROUP BY outcome
 
 
 def _prepare(spark: SparkSession, tables_dir: str):
-    store = copy_store(spark, tables_dir)
+    store = store_on_tables(spark, tables_dir)
     run_id, as_of = _default_run(spark, tables_dir)
     run = P.prepare_run(
         store,
@@ -198,7 +200,7 @@ SELECT symbol, line_no, ts, open, high, low, close, volume, amount, load_run FRO
 
 
 def _ingest(spark: SparkSession, tables_dir: str, store: MinuteStore | None = None):
-    store = store or copy_store(spark, tables_dir)
+    store = store or store_on_tables(spark, tables_dir)
     run_id, as_of = _default_run(spark, tables_dir)
     result = P.ingest_minute_bars(
         store,
@@ -214,7 +216,7 @@ def _ingest(spark: SparkSession, tables_dir: str, store: MinuteStore | None = No
 
 
 def ingest_minute_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One run of the download job over a copy of the store; every line it wrote."""
+    """One run of the download job; every line it wrote."""
     store, result = _ingest(spark, tables_dir)
     return lines_of_run(store, result.run_id)
 
@@ -227,7 +229,7 @@ SELECT symbol, line_no, ts, open, high, low, close, volume, amount, load_run FRO
 
 def daily_update(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The daily run: ingest, then daily bars rebuilt for every stored symbol."""
-    store = copy_store(spark, tables_dir)
+    store = store_on_tables(spark, tables_dir)
     run_id, as_of = _default_run(spark, tables_dir)
     daily, _, _ = P.daily_update(
         store,
@@ -251,9 +253,54 @@ FROM daily_bars
 """
 
 
+def plan_fetch_with_reloads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The default run's plan after the legacy minute files were checked.
+
+    Corrupt files are set aside and their symbols marked, so that they are fetched
+    again in full; the readable files count as stored history.
+    """
+    store, files = store_on_tables(spark, tables_dir), _t(spark, tables_dir, "minute_files")
+    store.mark_reloads(quarantine_corrupt_symbols(files, new_work_dir(spark, "quarantine")))
+    stored = store.read().select("symbol", "line_no", "ts").unionByName(scan_minute_csv(files).select("symbol", "line_no", "ts"))
+    _, as_of = _default_run(spark, tables_dir)
+    listings, docs = _t(spark, tables_dir, "listings"), _t(spark, tables_dir, "category_docs")
+    return P.plan_run(store, listings, docs, as_of, marks=I.high_water_marks(stored))[1]
+
+
+PLAN_FETCH_WITH_RELOADS_SQL = f"""
+WITH {MINUTE_FILE_LINES_CTE}, both_stored AS (
+  SELECT symbol, line_no, ts FROM minute_bars UNION ALL SELECT symbol, line_no, ts FROM scanned
+), {run_cte(store='both_stored')}
+SELECT p.symbol, CASE WHEN c.symbol IS NULL THEN p.start_date ELSE DATE '2018-12-07' END AS start_date, p.end_date,
+  CASE WHEN c.symbol IS NULL THEN p.action ELSE 'full' END AS action, c.symbol IS NOT NULL AS reload
+FROM plan p LEFT JOIN (SELECT DISTINCT symbol FROM mf_corrupt) c ON c.symbol = p.symbol
+"""
+
+
+def upsert_delivered_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge all vendor responses into the store, the latest delivery of a day winning; the written lines."""
+    batches = _t(spark, tables_dir, "fetch_batches")
+    return P.upsert_delivered_days(store_on_tables(spark, tables_dir), batches, new_work_dir(spark, "merge"))
+
+
+UPSERT_DELIVERED_DAYS_SQL = f"""
+WITH d AS ({unnest_sql(f"(SELECT * FROM fetch_batches WHERE {batch_status_sql()} = 'ok')")}),
+latest AS (
+  SELECT DISTINCT d.symbol, CAST(d.bar_ts AS DATE) AS day,
+    first_value(d.batch_id) OVER (PARTITION BY d.symbol, CAST(d.bar_ts AS DATE) ORDER BY b.received_at DESC, b.batch_id DESC) AS batch_id
+  FROM d JOIN fetch_batches b USING (batch_id)
+),
+top AS (SELECT symbol, max(line_no) AS line_no FROM minute_bars GROUP BY symbol)
+SELECT d.symbol, coalesce(top.line_no, 1) + row_number() OVER (PARTITION BY d.symbol ORDER BY d.bar_ts, d.pos) AS line_no,
+  CAST(d.ts_nanos AS VARCHAR) AS ts, d.open, d.high, d.low, d.close, d.volume, d.amount, d.run_id AS load_run
+FROM d JOIN latest l ON l.symbol = d.symbol AND l.batch_id = d.batch_id AND l.day = CAST(d.bar_ts AS DATE)
+LEFT JOIN top ON top.symbol = d.symbol
+"""
+
+
 def refresh_daily_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored daily table after a run, recomputing only symbols that received lines."""
-    store = copy_store(spark, tables_dir)
+    store = store_on_tables(spark, tables_dir)
     daily_path = new_work_dir(spark, "daily")
     P.rebuild_daily(store, daily_path)
     _, result = _ingest(spark, tables_dir, store)
@@ -265,7 +312,7 @@ REFRESH_DAILY_BARS_SQL = DAILY_UPDATE_SQL
 
 def replay_fetch_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every daily run from 2026-12-17 applied in order; all lines they added."""
-    store = copy_store(spark, tables_dir)
+    store = store_on_tables(spark, tables_dir)
     runs = P.replay_runs(
         store,
         _t(spark, tables_dir, "fetch_batches"),

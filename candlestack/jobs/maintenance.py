@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlestack.jobs.ingest import copy_store
+from candlestack.jobs.ingest import store_on_tables
 from candlestack.operators.audits import dedupe_repeated_lines as _dedupe
 from candlestack.schemas import MINUTE_BAR_COLUMNS
 from candlestack.session import new_work_dir
@@ -15,9 +15,9 @@ from candlestack.sources.tables import TABLE_NAMES, read_table
 
 
 def compact_symbol_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rewrite a copy of the store into fewer files; the rows stay the same."""
-    store = copy_store(spark, tables_dir)
-    store.compact(new_work_dir(spark, "compact"))
+    """Rewrite the store into fewer files; the rows stay the same."""
+    store = store_on_tables(spark, tables_dir)
+    store.compact()
     return store.read()
 
 
@@ -27,12 +27,12 @@ SELECT symbol, line_no, ts, open, high, low, close, volume, amount, load_run FRO
 
 
 def dedupe_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Repair a copy of the store: one row per line; affected symbols are replaced whole."""
-    store = copy_store(spark, tables_dir)
+    """Repair the store: one row per line; affected symbols are replaced whole."""
+    store = store_on_tables(spark, tables_dir)
     repaired = stage(_dedupe(store.read()), new_work_dir(spark, "dedupe"))
     affected = repaired.filter(F.col("removed") > 0)
     if not affected.isEmpty():
-        store.replace_symbols(affected.select(*MINUTE_BAR_COLUMNS))
+        store.rewrite(affected.select(*MINUTE_BAR_COLUMNS))
     removed = repaired.select("symbol", "removed").distinct()
     return store.read().join(removed, "symbol")
 

@@ -84,6 +84,32 @@ def plan_incremental_fetch(
     )
 
 
+def with_reloads(plan: DataFrame, reloads: DataFrame, default_start: dt.date = DEFAULT_START) -> DataFrame:
+    """The plan with a ``reload`` flag: marked symbols are fetched in full, whatever they have stored.
+
+    ``reloads`` has one row for each marked ``symbol``.
+    """
+    flagged = plan.join(reloads.withColumn("reload", F.lit(True)), "symbol", "left")
+    return flagged.select(
+        "symbol",
+        F.when(F.col("reload"), F.lit(default_start)).otherwise(F.col("start_date")).alias("start_date"),
+        "end_date",
+        F.when(F.col("reload"), F.lit("full")).otherwise(F.col("action")).alias("action"),
+        F.coalesce(F.col("reload"), F.lit(False)).alias("reload"),
+    )
+
+
+def answers_reload(batches: DataFrame, plan: DataFrame) -> DataFrame:
+    """``batches`` without responses that cover only a part of a symbol's reload.
+
+    A reload replaces all that a symbol has stored, so it needs a response to a
+    request for the whole planned range.
+    """
+    short = plan.filter("reload").select("symbol", "start_date")
+    partial = (batches["symbol"] == short["symbol"]) & (batches["requested_start"] > short["start_date"])
+    return batches.join(short, partial, "left_anti")
+
+
 def _lengths_equal() -> Column:
     """All value arrays as long as ``ts``; ``amount`` only when it is present."""
     n = F.size("ts")
@@ -275,6 +301,24 @@ def new_stored_lines(selected: DataFrame, marks: DataFrame, run_id: int) -> Data
     )
 
 
+def delivered_days(batches: DataFrame, marks: DataFrame) -> DataFrame:
+    """Stored lines for every delivered symbol and day, as the day's latest usable response has it.
+
+    Of responses received at the same time the one with the higher ``batch_id``
+    wins.  Lines continue after the symbol's largest stored line number, in (bar
+    time, position) order over all its days.
+    """
+    usable = batches.filter(batch_status() == "ok")
+    bars = explode_batches(usable).withColumn("day", F.to_date("bar_ts")).filter("day is not null")
+    arrival = usable.select("batch_id", "received_at")
+    days = bars.select("batch_id", "symbol", "day").distinct().join(arrival, "batch_id")
+    latest = days.groupBy("symbol", "day").agg(F.max(F.struct("received_at", "batch_id"))["batch_id"].alias("batch_id"))
+    chosen = bars.join(latest, ["symbol", "day", "batch_id"]).join(marks.select("symbol", "max_line_no"), "symbol", "left")
+    based = chosen.withColumn("_start", F.coalesce(F.col("max_line_no"), F.lit(1)) + 1)
+    numbered = with_sequence(based, ["bar_ts", "pos"], "line_no", partition_by=["symbol"], start="_start", bucket=F.col("day"))
+    return numbered.withColumns({"ts": F.col("ts_nanos").cast("string"), "load_run": F.col("run_id")}).select(*STORED_LINE_COLUMNS)
+
+
 def update_summary(plan: DataFrame, selected: DataFrame) -> DataFrame:
     """Symbols and stored bars per outcome: current, no_data, appended or created."""
     counts = selected.groupBy("symbol").agg(F.count(F.lit(1)).alias("_bars"))

@@ -16,7 +16,10 @@ from candlestack.operators.incremental import (
     high_water_marks,
     new_stored_lines,
     select_planned_bars,
+    answers_reload,
+    delivered_days,
     update_summary,
+    with_reloads,
 )
 from candlestack.operators.quality import invalid_bar_report
 from candlestack.operators.universe import symbol_name_map, tracked_codes, universe_rows
@@ -56,7 +59,7 @@ def plan_run(
     if marks is None:
         marks = high_water_marks(store.read())
     plan = plan_incremental_fetch(tracked_codes(universe), marks, as_of, default_start)
-    return marks, plan
+    return marks, with_reloads(plan, store.reloads(), default_start)
 
 
 @dataclass
@@ -97,7 +100,7 @@ def prepare_run(
     marks = stage(high_water_marks(store.read()), f"{work_dir}/marks")
     _, plan = plan_run(store, listings, category_docs, as_of, default_start, marks=marks)
     plan = stage(plan, f"{work_dir}/plan")
-    selected = select_planned_bars(batches, plan, run_id)
+    selected = select_planned_bars(answers_reload(batches, plan), plan, run_id)
     lines = stage(new_stored_lines(selected, marks, run_id), f"{work_dir}/lines")
     return PreparedRun(run_id, as_of, plan, lines)
 
@@ -131,20 +134,33 @@ def ingest_minute_bars(
 
     Writes the code-to-name document (when a path is given), then replaces
     the history of symbols planned ``full`` and appends to symbols planned
-    ``append``.  Planning from the store makes a repeated or restarted run
-    write nothing twice: a symbol that already received its lines is then
-    current or has no bars in range.
+    ``append``.  All lines of the run appear in one step, so a stopped run leaves
+    the store as it was.  Planning from the store makes a repeated run write
+    nothing twice: a symbol that already received its lines is then current or
+    has no bars in range.
     """
     symbol_map = None
     if symbol_map_path is not None:
         symbol_map = export_symbol_map(symbol_name_map(listings), symbol_map_path)
     run = prepare_run(store, batches, listings, category_docs, run_id, as_of, work_dir, default_start)
     summary = update_summary(run.plan, run.lines.select("symbol"))
-    apply_created(store, run)
-    apply_appended(store, run)
+    if not run.lines.isEmpty():
+        store.write(added=run.appended, history=run.created)
     return IngestResult(run_id, as_of, run.plan, run.lines.select(*MINUTE_BAR_COLUMNS), summary, symbol_map)
 
 
+def upsert_delivered_days(store: MinuteStore, batches: DataFrame, work_dir: str) -> DataFrame:
+    """Replace every delivered day in the store with its latest delivery; the written lines.
+
+    Late corrections and days that were cut off are repaired, and days without a
+    delivery stay as they are.  Merging the same responses again changes no bar.
+    """
+    lines = stage(delivered_days(batches, high_water_marks(store.read())), f"{work_dir}/lines")
+    if not lines.isEmpty():
+        store.write(days=lines)
+    return store.read().join(lines.select("symbol", "line_no"), ["symbol", "line_no"], "left_semi")
+
+
 def rebuild_daily(store: MinuteStore, daily_path: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Daily bars for every stored symbol (listed or not) and the invalid-bar report."""
     bars = store.read()
@@ -237,6 +253,7 @@ __all__ = [
     "prepare_run",
     "apply_created",
     "apply_appended",
+    "upsert_delivered_days",
     "rebuild_daily",
     "daily_update",
     "refresh_daily",

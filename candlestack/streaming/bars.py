@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -16,7 +15,7 @@ from candlestack.operators.rollup import daily_ohlcv, drop_incomplete_days
 from candlestack.plans.daily import add_moving_averages
 from candlestack.schemas import DAILY_BAR_COLUMNS, DAILY_OHLCV_COLUMNS, MINUTE_BAR_SCHEMA
 from candlestack.sinks.daily import read_daily_bars, write_daily_bars
-from candlestack.sinks.store import stage
+from candlestack.sinks.store import read_if_written, stage
 from candlestack.streaming.changelog import ChangelogTable
 
 OHLCV_SCHEMA = "symbol string, trade_date date, open double, high double, low double, close double, volume bigint"
@@ -67,24 +66,15 @@ class DailyBarsSink:
         self.daily_path = daily_path
         self.work_dir = work_dir
 
-    def _stored_ohlcv(self, spark: SparkSession) -> DataFrame | None:
-        try:
-            return spark.read.schema(OHLCV_SCHEMA).parquet(self.ohlcv_path).select(*DAILY_OHLCV_COLUMNS)
-        except AnalysisException:
-            return None
-
     def __call__(self, updates: DataFrame, batch_id: int) -> None:
         spark = updates.sparkSession
         updates = stage(updates.select(*DAILY_OHLCV_COLUMNS), f"{self.work_dir}/updates-{batch_id}-{uuid.uuid4().hex}")
         if updates.isEmpty():
             return
         touched = updates.select("symbol").distinct()
-        old = self._stored_ohlcv(spark)
-        merged = updates
-        if old is not None:
-            kept = old.join(touched, "symbol", "left_semi").join(updates, ["symbol", "trade_date"], "left_anti")
-            merged = kept.unionByName(updates)
-        merged = stage(merged, f"{self.work_dir}/merged-{batch_id}-{uuid.uuid4().hex}")
+        old = read_if_written(spark, self.ohlcv_path, OHLCV_SCHEMA).select(*DAILY_OHLCV_COLUMNS)
+        kept = old.join(touched, "symbol", "left_semi").join(updates, ["symbol", "trade_date"], "left_anti")
+        merged = stage(kept.unionByName(updates), f"{self.work_dir}/merged-{batch_id}-{uuid.uuid4().hex}")
         (
             merged.repartition("symbol")
             .write.mode("overwrite")

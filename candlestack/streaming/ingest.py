@@ -10,7 +10,6 @@ of earlier micro-batches, so a replayed micro-batch reproduces its own output.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -19,46 +18,23 @@ from pyspark.sql.types import StructType
 from candlestack.operators.incremental import UNNESTED_COLUMNS, batch_status, content_digest, explode_batches
 from candlestack.operators.sequence import with_sequence
 from candlestack.schemas import MINUTE_BAR_COLUMNS
-from candlestack.sinks.store import MinuteStore
+from candlestack.sinks.store import MinuteStore, read_if_written
 
 def read_batch_stream(spark: SparkSession, path: str, schema: StructType, files_per_batch: int = 1) -> DataFrame:
     """Vendor responses arriving as Parquet files in ``path``, oldest file first."""
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
 
-def store_added_bars(store: MinuteStore, added: DataFrame) -> None:
-    """Append added bars to the stored minute table, skipping bars it already holds.
+def store_added_bars(store: MinuteStore, added: DataFrame, name: str) -> None:
+    """Append added bars to the stored minute table, once for each ``name``.
 
-    A bar counts as held when a stored line of the same symbol and run has the
-    same time text and values (nulls equal), so repeating this step after a
-    failure stores nothing twice.  New lines continue after each symbol's
-    largest stored line number, in (bar time, response, position) order.
+    Repeating this step after a failure stores nothing twice, and a bar that
+    another response repeats is stored again, as it was delivered again.  New lines
+    continue after each symbol's largest stored line number, in (bar time,
+    response, position) order.
     """
-    lines = added.select(
-        "symbol",
-        "bar_ts",
-        "batch_id",
-        "pos",
-        F.col("ts_nanos").cast("string").alias("ts"),
-        "open",
-        "high",
-        "low",
-        "close",
-        "volume",
-        "amount",
-        F.col("run_id").alias("load_run"),
-    )
-    touched = lines.select("symbol").distinct()
-    # A handful of runs per micro-batch; as literals they prune the stored files read.
-    runs = [r[0] for r in lines.select("load_run").distinct().collect()]
-    history = store.read().join(touched, "symbol", "left_semi")
-    stored = history.filter(F.col("load_run").isin(runs))
-    same = ["symbol", "load_run", "ts", "open", "high", "low", "close", "volume", "amount"]
-    held = stored.select(*[F.col(c).alias(f"_s_{c}") for c in same])
-    cond = [lines[c].eqNullSafe(held[f"_s_{c}"]) for c in same]
-    fresh = lines.join(held, cond, "left_anti")
-    tops = history.groupBy("symbol").agg((F.max("line_no") + 1).alias("_start"))
-    based = fresh.join(tops, "symbol", "left").withColumn("_start", F.coalesce(F.col("_start"), F.lit(2)))
+    tops = store.read().groupBy("symbol").agg((F.max("line_no") + 1).alias("_start"))
+    based = added.join(tops, "symbol", "left").withColumn("_start", F.coalesce(F.col("_start"), F.lit(2)))
     numbered = with_sequence(
         based,
         ["bar_ts", "batch_id", "pos"],
@@ -67,9 +43,9 @@ def store_added_bars(store: MinuteStore, added: DataFrame) -> None:
         start="_start",
         bucket=F.to_date("bar_ts"),
     )
-    new_lines = numbered.select(*MINUTE_BAR_COLUMNS)
-    if not new_lines.isEmpty():
-        store.append(new_lines)
+    lines = numbered.withColumns({"ts": F.col("ts_nanos").cast("string"), "load_run": F.col("run_id")})
+    if not added.isEmpty():
+        store.write(added=lines.select(*MINUTE_BAR_COLUMNS), name=name)
 
 
 class IngestSink:
@@ -84,11 +60,8 @@ class IngestSink:
         self.bars_path = f"{out_path.rstrip('/')}/bars"
         self.store = store
 
-    def _earlier_keys(self, spark: SparkSession, batch_id: int) -> DataFrame | None:
-        try:
-            seen = spark.read.schema("key string, mb bigint").parquet(self.keys_path)
-        except AnalysisException:
-            return None
+    def _earlier_keys(self, spark: SparkSession, batch_id: int) -> DataFrame:
+        seen = read_if_written(spark, self.keys_path, "key string, mb bigint")
         return seen.filter(F.col("mb") < batch_id).select("key")
 
     def __call__(self, batches: DataFrame, batch_id: int) -> None:
@@ -97,8 +70,7 @@ class IngestSink:
         first = Window.partitionBy("_key").orderBy("received_at", "batch_id")
         winners = ok.withColumn("_r", F.row_number().over(first)).filter(F.col("_r") == 1).drop("_r")
         earlier = self._earlier_keys(spark, batch_id)
-        if earlier is not None:
-            winners = winners.join(earlier.withColumnRenamed("key", "_key"), "_key", "left_anti")
+        winners = winners.join(earlier.withColumnRenamed("key", "_key"), "_key", "left_anti")
         winners.select(F.col("_key").alias("key")).write.mode("overwrite").parquet(
             f"{self.keys_path}/mb={batch_id}"
         )
@@ -112,7 +84,7 @@ class IngestSink:
             written = spark.read.parquet(f"{self.bars_path}/mb={batch_id}")
             kept = written.select("batch_id", "pos")
             delivered = explode_batches(winners.drop("_key"))
-            store_added_bars(self.store, delivered.join(kept, ["batch_id", "pos"], "left_semi"))
+            store_added_bars(self.store, delivered.join(kept, ["batch_id", "pos"], "left_semi"), f"{self.bars_path}/mb={batch_id}")
 
 
 def stream_ingest_batches(

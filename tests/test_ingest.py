@@ -19,6 +19,8 @@ CASES = [
     (ingest.ingest_minute_bars, ingest.INGEST_MINUTE_BARS_SQL),
     (ingest.daily_update, ingest.DAILY_UPDATE_SQL),
     (ingest.refresh_daily_bars, ingest.REFRESH_DAILY_BARS_SQL),
+    (ingest.plan_fetch_with_reloads, ingest.PLAN_FETCH_WITH_RELOADS_SQL),
+    (ingest.upsert_delivered_days, ingest.UPSERT_DELIVERED_DAYS_SQL),
     (ingest.lines_per_run, ingest.LINES_PER_RUN_SQL),
     (ingest.redelivered_bars, ingest.REDELIVERED_BARS_SQL),
 ]

@@ -123,60 +123,6 @@ def test_refresh_rewrites_only_symbols_that_received_lines(spark):
     assert sorted(refreshed.collect()) == sorted(minute_to_daily(store.read()).collect())
 
 
-def test_store_append_adds_files_and_replace_swaps_one_symbol(spark):
-    d = data_dir("sf0.001")
-    store = MinuteStore(spark, new_work_dir(spark, "store")).create(read_table(spark, d, "minute_bars"))
-    root = local_path(store.path)
-
-    def listing():
-        return {p: sorted(os.listdir(os.path.join(root, p))) for p in os.listdir(root) if p.startswith("symbol=")}
-
-    before = listing()
-    symbols = sorted(p.split("=", 1)[1] for p in before)
-    target, other = symbols[0], symbols[1]
-    # Made-up new lines for two symbols.
-    schema = store.read().schema
-    new = spark.createDataFrame(
-        [(target, 10**6, "1798000000000000000", 1.0, 1.0, 1.0, 1.0, 1, 1.0, 7),
-         (other, 10**6, "1798000000000000000", 2.0, 2.0, 2.0, 2.0, 2, 2.0, 7)],
-        schema,
-    )
-    store.append(new)
-    after_append = listing()
-    for part, files in before.items():
-        assert set(files) <= set(after_append[part])
-    assert store.read().count() == read_table(spark, d, "minute_bars").count() + 2
-
-    store.replace_symbols(new.filter(F.col("symbol") == target))
-    after_replace = listing()
-    assert store.read().filter(F.col("symbol") == target).count() == 1
-    assert after_replace[f"symbol={other}"] == after_append[f"symbol={other}"]
-
-
-def test_compaction_merges_files_of_chosen_symbols_only(spark):
-    d = data_dir("sf0.001")
-    bars = read_table(spark, d, "minute_bars")
-    store = MinuteStore(spark, new_work_dir(spark, "store")).create(bars)
-    root = local_path(store.path)
-    symbols = sorted(r.symbol for r in bars.select("symbol").distinct().collect())
-    target, other = symbols[0], symbols[1]
-    schema = store.read().schema
-    for i in range(3):
-        # Made-up appended lines, one small file per append.
-        rows = [(s, 10**6 + i, str(1798000000000000000 + i * 60_000_000_000), 1.0, 1.0, 1.0, 1.0, 1, 1.0, 9) for s in (target, other)]
-        store.append(spark.createDataFrame(rows, schema))
-
-    def parquet_files(sym):
-        return sorted(f for f in os.listdir(os.path.join(root, f"symbol={sym}")) if f.endswith(".parquet"))
-
-    other_before = parquet_files(other)
-    rows_before = sorted(rows_of_spark(store.read()))
-    store.compact(new_work_dir(spark, "compact"), spark.createDataFrame([(target,)], "symbol string"))
-    assert len(parquet_files(target)) == 1
-    assert parquet_files(other) == other_before
-    assert sorted(rows_of_spark(store.read())) == rows_before
-
-
 def test_failed_snapshot_leaves_no_manifest(spark):
     import datetime as dt
 
