@@ -4,23 +4,23 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from candlestack.schemas import DAILY_OHLCV_COLUMNS
-
 
 def daily_ohlcv(
     clean: DataFrame,
     ts_col: str = "bar_ts",
     order_by: Sequence[str] = ("bar_ts", "line_no"),
+    also: Sequence[Column] = (),
 ) -> DataFrame:
     """One open/high/low/close/volume bar per symbol and calendar day.
 
     Days run midnight to midnight on the naive bar time.  ``open`` is the open
     of the first row (in ``order_by`` order) whose open is non-null, ``close``
     the close of the last row whose close is non-null; every row adds to
-    ``volume``.  The aggregate is partial on the map side, so only one row per
+    ``volume``.  ``also`` are further aggregates of the same rows, each with its
+    alias, so that they need no second pass.  The aggregate is partial on the map side, so only one row per
     symbol-day and task crosses the shuffle.
     """
     key = F.struct(*[F.col(c) for c in order_by])
@@ -34,9 +34,9 @@ def daily_ohlcv(
             F.min("low").alias("low"),
             F.max_by("close", F.when(F.col("close").isNotNull(), key)).alias("close"),
             F.coalesce(F.sum("volume"), F.lit(0)).cast("bigint").alias("volume"),
+            *also,
         )
         .filter(F.col("trade_date").isNotNull())
-        .select(*DAILY_OHLCV_COLUMNS)
     )
 
 
