@@ -14,13 +14,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A plain decimal number: digits, an optional fraction and an optional exponent.
-NUMBER_PATTERN = r"^[0-9]+(\.[0-9]*)?([eE][+-]?[0-9]+)?$"
+NUMBER_PATTERN = r"^[0-9]+(\.[0-9]*)?([eE][+-]?[0-9]+)?\z"
 # Digits only, the vendor's usual epoch-nanosecond notation.
-DIGITS_PATTERN = r"^[0-9]+$"
+DIGITS_PATTERN = r"^[0-9]+\z"
 # A date, optionally followed by a time of day with an optional fraction.
-DATETIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?)?$"
+DATETIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?)?\z"
 # Date-time with a time of day, as classified by the format audit.
-FULL_DATETIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?$"
+FULL_DATETIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?\z"
 
 # The first bar day the vendor offers, also the default fetch start.
 DEFAULT_START = _dt.date(2018, 12, 7)
@@ -58,8 +58,10 @@ def parse_bar_timestamp(col: Column | str) -> Column:
     arithmetic run only for the other notations.
     """
     t = F.trim(_as_column(col))
-    not_plain = t.contains("-") | t.contains(":") | t.contains(".") | t.contains("e") | t.contains("E")
-    plain_nanos = F.when(~(not_plain | t.startswith("+")), t.try_cast("bigint"))
+    # A cast ignores tabs and line breaks around a number, so both ends must be digits.
+    digit = lambda at: F.substring(t, at, 1).between("0", "9")
+    not_plain = t.contains(".") | t.contains("e") | t.contains("E")
+    plain_nanos = F.when(digit(1) & digit(-1) & ~not_plain, t.try_cast("bigint"))
     fast = F.timestamp_add("MICROSECOND", F.call_function("div", plain_nanos, F.lit(1000)), epoch_ntz())
     dec = t.try_cast("decimal(38,9)")
     in_range = dec.try_cast("bigint").isNotNull()

@@ -60,7 +60,7 @@ SELECT symbol, CAST(bad_lines AS BIGINT) AS bad_lines, first_bad_line FROM mf_co
 def convert_minute_folder(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily bars with averages from every readable minute file, written per symbol."""
     daily_path = new_work_dir(spark, "converted-daily")
-    daily, _warnings = convert_minute_lines(_files(spark, tables_dir), daily_path)
+    daily, _warnings = convert_minute_lines(_files(spark, tables_dir), daily_path, new_work_dir(spark, "conversion"))
     return daily
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlestack.functions import parse_bar_timestamp, timestamp_format
+from candlestack.operators.joins import broadcast_if_small
 from candlestack.operators.quality import classify_bars, nan_to_null
 
 # Lines per bucket for running maxima in file order: every bucket is one bounded window group.
@@ -138,13 +139,16 @@ def approx_minute_volume_quantiles(bars: DataFrame, accuracy: int = 10000) -> Da
 def redelivered_bars(delivered: DataFrame, stored: DataFrame) -> DataFrame:
     """Delivered bars whose minute is already stored, with whether a stored line agrees.
 
-    The stored side is first reduced to line counts per minute and to the
+    Only stored lines of delivered minutes take part in the exchanges.  They are
+    first reduced to line counts per minute and to the
     distinct value tuples per minute (copies collapse in partial aggregates),
     so each delivered bar meets at most one row of each and no copy pairs
     are formed.
     """
     value_cols = ("open", "high", "low", "close", "volume", "amount")
     s = nan_to_null(stored).withColumn("bar_ts", parse_bar_timestamp("ts")).filter(F.col("bar_ts").isNotNull())
+    minutes, _ = broadcast_if_small(delivered.select("symbol", "bar_ts").distinct())
+    s = s.join(minutes, ["symbol", "bar_ts"], "left_semi")
     per_minute = s.groupBy("symbol", "bar_ts").agg(F.countDistinct("line_no").alias("stored_lines"))
     versions = s.select("symbol", "bar_ts", *value_cols).distinct()
     renamed = versions.select(*[F.col(c).alias(f"_s_{c}") for c in ("symbol", "bar_ts", *value_cols)])

@@ -8,7 +8,7 @@ end and never fed back.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,8 +16,7 @@ from pyspark.sql import functions as F
 from candlestack.functions import round_indicator
 from candlestack.schemas import EMA_SPANS, SMA_PERIODS
 
-# Older blocks carry at most this relative weight in the EMA: exp(-40) ~ 4e-18,
-# far below double precision.
+# Blocks are so long that their first row weighs exp(-40) of their last one.
 _BLOCK_LOG_WEIGHT = 40.0
 # Keep exp(j * -ln d) inside double range for every position j of a block.
 _MAX_LOG_SCALE = 650.0
@@ -59,6 +58,11 @@ def _decay(span: int) -> float:
     return (span - 1) / (span + 1)
 
 
+def _fading(weight: float) -> Callable[[Column, Column], Column]:
+    """Add the next block's total to the earlier ones, which fade by ``weight``."""
+    return lambda total, block: total * F.lit(weight) + block
+
+
 def _block_size(spans: Sequence[int]) -> int | None:
     """One block length that is safe for every span, or None if there is none."""
     lams = [-math.log(_decay(s)) for s in spans if s > 1]
@@ -84,10 +88,9 @@ def ema(
     the first row.  A single running sum of ``x d^-i`` would overflow after a
     few thousand rows, and a self-join is quadratic, so the history is cut
     into blocks of ``B`` rows: within a block a running sum rescaled by
-    ``d^j`` stays in range, and the previous block's total is carried forward
-    with weight ``d^(j+1)``.  Blocks older than that weigh less than
-    ``exp(-40)`` and are dropped.  Only window functions over the symbol's
-    rows are used: one shuffle by symbol and local sorts.  Requires non-null
+    ``d^j`` stays in range, and the totals of all earlier blocks, folded into one
+    value, are carried forward with weight ``d^(j+1)``.  Only window functions
+    over the symbol's rows are used: one shuffle by symbol and local sorts.  Requires non-null
     values in ``col``.
     """
     w = _by_symbol(order_col)
@@ -124,7 +127,8 @@ def ema(
         j = F.col(f"_j{size}")
         for s in members:
             block_end = F.when(j == size - 1, F.col(f"_local{s}"))
-            carries.append(F.coalesce(F.last(block_end, ignorenulls=True).over(before), F.lit(0.0)).alias(f"_carry{s}"))
+            folded = F.aggregate(F.collect_list(block_end).over(before), F.lit(0.0), _fading(_decay(s) ** size))
+            carries.append(folded.alias(f"_carry{s}"))
     df = df.select("*", *carries)
 
     results = {}

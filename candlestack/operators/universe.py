@@ -13,7 +13,7 @@ from candlestack.operators.sequence import with_sequence
 OPTION_CATEGORY_NAMES = ("期權",)
 # Indexes that are tracked; the market index is the only one with bars.
 TRACKED_INDEX_CODES = ("001",)
-NUMERIC_CODE = r"^[0-9]+$"
+NUMERIC_CODE = r"^[0-9]+\z"
 
 UNION_COLUMNS = ("listing_id", "exchange", "kind", "code", "name", "category", "source_rank")
 

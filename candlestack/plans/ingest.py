@@ -143,7 +143,7 @@ def ingest_minute_bars(
     if symbol_map_path is not None:
         symbol_map = export_symbol_map(symbol_name_map(listings), symbol_map_path)
     run = prepare_run(store, batches, listings, category_docs, run_id, as_of, work_dir, default_start)
-    summary = update_summary(run.plan, run.lines.select("symbol"))
+    summary = stage(update_summary(run.plan, run.lines.select("symbol")), f"{work_dir}/summary")
     if not run.lines.isEmpty():
         store.write(added=run.appended, history=run.created)
     return IngestResult(run_id, as_of, run.plan, run.lines.select(*MINUTE_BAR_COLUMNS), summary, symbol_map)
@@ -229,7 +229,9 @@ def daily_update(
     """Ingest one run, then rebuild the daily bars of every stored symbol.
 
     The rebuild runs even when the ingest fails; the ingest error is raised
-    after it.  Returns ``(daily bars, invalid-bar report, ingest result)``.
+    after it.  The counts per outcome and the invalid bars are written to
+    ``summary`` and ``invalid_bars`` under ``work_dir``.  Returns ``(daily bars,
+    invalid-bar report, ingest result)``.
     """
     error: Exception | None = None
     result = None
@@ -239,7 +241,11 @@ def daily_update(
         )
     except Exception as exc:
         error = exc
-    daily, report = rebuild_daily(store, daily_path)
+    try:
+        daily, report = rebuild_daily(store, daily_path)
+        report = stage(report, f"{work_dir}/invalid_bars")
+    except Exception as exc:
+        raise (error or exc) from exc
     if error is not None:
         raise error
     return daily, report, result

@@ -27,7 +27,7 @@ CSV_COLUMNS = {
     "Amount": "amount",
 }
 DOUBLE_COLUMNS = ("Open", "High", "Low", "Close", "Amount")
-NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def number_lines(text: DataFrame, file_col: Column) -> DataFrame:
@@ -92,6 +92,11 @@ def _is_number(c: Column) -> Column:
     return c.rlike(NUMBER)
 
 
+def _whole(c: Column) -> Column:
+    """A number without a fraction as BIGINT, exact to the last digit."""
+    return c.try_cast("decimal(38,9)").try_cast("bigint")
+
+
 def _line_problems(bound: DataFrame) -> Column:
     """True for a data line that makes its file unreadable."""
     has_ts = F.array_contains(F.col("header"), "ts")
@@ -101,7 +106,7 @@ def _line_problems(bound: DataFrame) -> Column:
         bad = bad | (F.coalesce(f != "", F.lit(False)) & ~F.coalesce(_is_number(f), F.lit(False)))
     vol = F.col("_f_Volume")
     vol_num = vol.try_cast("double")
-    whole = _is_number(vol) & (vol_num == F.floor(vol_num)) & vol_num.try_cast("bigint").isNotNull()
+    whole = _is_number(vol) & (vol_num == F.floor(vol_num)) & (vol.try_cast("decimal(38,9)") == _whole(vol))
     bad = bad | (F.coalesce(vol != "", F.lit(False)) & ~F.coalesce(whole, F.lit(False)))
     bad = bad | (has_ts & parse_bar_timestamp(F.col("_f_ts")).isNull())
     return F.coalesce(bad, F.lit(True))
@@ -153,7 +158,7 @@ def scan_minute_csv(files: DataFrame) -> DataFrame:
         num("High").alias("high"),
         num("Low").alias("low"),
         num("Close").alias("close"),
-        num("Volume").try_cast("bigint").alias("volume"),
+        _whole(F.nullif(F.col("_f_Volume"), F.lit(""))).alias("volume"),
         num("Amount").alias("amount"),
     )
 

@@ -56,9 +56,9 @@ def test_beta_uses_days_that_both_have(spark):
     own = {1: 7.0, 2: 10.0, 4: 12.0, 5: 9.6, 6: 1.0}  # twice the index's moves over the shared days
     flat = {2: 3.0, 4: 3.0, 5: 3.0}
     found = returns.market_beta(daily(spark, {"001": index, "0050": own, "1101": flat, "2330": {2: 1.0, 3: 2.0}, "9999": {20: 1.0}}))
-    assert {tuple(r) for r in found.collect()} == {
+    assert sorted(map(tuple, found.collect())) == [
         ("0050", 2, pytest.approx(2.0), pytest.approx(1.0)), ("1101", 2, 0.0, None), ("2330", 1, None, None),
-    }
+    ]
 
 
 def test_positions_follow_the_averages_of_the_day_before(spark):
