@@ -27,7 +27,7 @@ class Turn(NamedTuple):
 
 Template = Callable[[list[Turn]], str]
 
-# A long conversation is rendered from at most this many turns, then again from the last half of them.
+# With a template that looks back a bounded number of turns, so many earlier turns at most are rendered besides.
 HISTORY = 64
 
 _CONTROL = re.compile(r"\\|#(?=## )|<(?=/turn>)")
@@ -58,16 +58,21 @@ def read_turn(rendered: str) -> Turn:
 
 
 class Rendering:
-    """One conversation, rendered turn by turn."""
+    """One conversation, rendered turn by turn.
 
-    def __init__(self, template: Template):
+    Every turn renders all turns so far, unless the template is known to look back
+    only ``looks_back`` turns: then the earliest turns are given up from time to time.
+    """
+
+    def __init__(self, template: Template, looks_back: int | None = None):
         self._template, self._turns, self._before = template, [], template([])
+        self._kept = looks_back
         self.length, self.number = len(self._before), 0
 
     def add(self, turn: Turn) -> tuple[str, int, int, int, bool]:
         """The text that the turn adds, its start, where its content begins and ends in it, and whether earlier text changed."""
-        if len(self._turns) >= HISTORY:
-            self._turns = self._turns[-HISTORY // 2 :]
+        if self._kept is not None and len(self._turns) >= self._kept + HISTORY:
+            self._turns = self._turns[-(self._kept + HISTORY // 2) :]
             self._before = self._template(self._turns)
         now = self._template([*self._turns, turn])
         stable = len(self._before) if now.startswith(self._before) else len(commonprefix([self._before, now]))
@@ -88,13 +93,13 @@ _TURN_SCHEMA = (
 )
 
 
-def _rendered(batches: Iterator[pa.RecordBatch], template: Template) -> Iterator[pa.RecordBatch]:
+def _rendered(batches: Iterator[pa.RecordBatch], template: Template, looks_back: int | None) -> Iterator[pa.RecordBatch]:
     at, rendering = object(), None
     for batch in batches:
         rows = []
         for conv_id, role, text in zip(*(batch.column(c).to_pylist() for c in ("conv_id", "role", "text"))):
             if rendering is None or conv_id != at:
-                at, rendering = conv_id, Rendering(template)
+                at, rendering = conv_id, Rendering(template, looks_back)
             rows.append((conv_id, rendering.number, role, *rendering.add(Turn(role, text))))
         columns = list(zip(*rows)) or [()] * 8
         types = (pa.int64(), pa.int64(), pa.string(), pa.string(), pa.int64(), pa.int64(), pa.int64(), pa.bool_())
@@ -102,7 +107,7 @@ def _rendered(batches: Iterator[pa.RecordBatch], template: Template) -> Iterator
         yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, types)], names)
 
 
-def rendered_turns(conversations: DataFrame, template: Template = marked_turns) -> DataFrame:
+def rendered_turns(conversations: DataFrame, template: Template, looks_back: int | None = None) -> DataFrame:
     """Every turn as rendered, in order within its conversation: a conversation's text is its turns' texts joined.
 
     ``start`` is the turn's place in that text; ``content_start`` and
@@ -111,15 +116,19 @@ def rendered_turns(conversations: DataFrame, template: Template = marked_turns)
     turn then starts at the first change.  Turns are ordered by ``turn``, nulls
     first, then role and text.  Null roles and texts count as empty, repeated rows
     are repeated turns, and rows without ``conv_id`` are one conversation.  Other
-    columns are ignored; an empty table gives no rows.  Turns stream through a
-    task one by one, so a conversation of any length fits.
+    columns are ignored; an empty table gives no rows.
+
+    Any template gives right results, but each turn renders the whole conversation
+    up to it.  If the template's text for a turn depends on at most ``looks_back``
+    earlier turns, say so: turns then stream through a task, and a conversation of
+    any length fits and takes time in proportion.
     """
     rows = conversations.select(
         F.col("conv_id").cast("bigint").alias("conv_id"), F.col("turn").cast("bigint").alias("turn"),
         *(F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("role", "text")),
     )
     ordered = rows.repartition("conv_id").sortWithinPartitions("conv_id", "turn", "role", "text")
-    return ordered.mapInArrow(lambda batches: _rendered(batches, template), _TURN_SCHEMA)
+    return ordered.mapInArrow(lambda batches: _rendered(batches, template, looks_back), _TURN_SCHEMA)
 
 
 def _read_back(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -154,4 +163,4 @@ def _read_back(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def conversation_digests(conversations: DataFrame) -> DataFrame:
     """Each conversation as read back from its formatted text: turns, and the assistant's words that are learnt from."""
     schema = "conv_id bigint, n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string, formatted_chars bigint"
-    return rendered_turns(conversations).mapInArrow(_read_back, schema)
+    return rendered_turns(conversations, marked_turns, looks_back=0).mapInArrow(_read_back, schema)

@@ -9,6 +9,7 @@ knows some of.  A text's language is the one with the highest total.
 from __future__ import annotations
 
 import re
+import sys
 from collections import Counter
 from collections.abc import Iterator
 
@@ -28,7 +29,9 @@ UNDETERMINED = "und"
 # Scored words that a worker remembers.
 REMEMBERED = 200_000
 
-_LETTERS = re.compile(r"[^\W\d_]+")
+# Number signs such as ½ or ² count as word characters, but are no letters.
+_SIGNS = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if c.isnumeric() and not c.isalpha() and not c.isdecimal())
+_LETTERS = re.compile(rf"[^\W\d_{_SIGNS}]+")
 
 
 def _grams(word: str, n: int) -> list[str]:

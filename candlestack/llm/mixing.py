@@ -17,7 +17,7 @@ from random import Random
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlestack.llm.text import cut_lineage, word_count
@@ -60,7 +60,7 @@ def source_targets(sizes: DataFrame, weights: Sequence[float] = WEIGHTS, most: i
 
 def _rounded(rows: pd.DataFrame, seed: int, last: bool) -> pd.DataFrame:
     """Settle ``extra`` (0 or 1) for all rows of a bucket but one per source, with ``last`` for that one too."""
-    rows = rows.sort_values(["source_no", "doc_id", "size", "share"], ignore_index=True)
+    rows = rows.sort_values(["source_no", "doc_id", "row", "share"], ignore_index=True)
     random = Random(f"{seed} {rows['level'].iloc[0]} {rows['bucket'].iloc[0]}")
     sources, sizes, shares = (rows[c].tolist() for c in ("source_no", "size", "share"))
     extra: list[int | None] = [None] * len(rows)
@@ -104,12 +104,17 @@ def _rounding(seed: int, last: bool) -> Callable[[pd.DataFrame], pd.DataFrame]:
     return lambda rows: _rounded(rows, seed, last)
 
 
+def _row() -> Column:
+    """A 64-bit name of a row's id, source and text together."""
+    return F.xxhash64(F.col("doc_id").cast("bigint"), F.col("source").cast("string"), F.col("text").cast("string"))
+
+
 def mixed(
     docs: DataFrame, weights: Sequence[float] = WEIGHTS, most: int = MOST_COPIES, seed: int = 0
 ) -> DataFrame:
-    """How often each document enters the mix: ``doc_id, source, size, source_size, target, copies, taken``.
+    """How often each document enters the mix: ``row, doc_id, source, size, source_size, target, copies, taken``.
 
-    ``size`` is the text's word count (0 for null), ``taken`` is ``copies`` times
+    ``row`` is a hash of the row's id, source and text.  ``size`` is the text's word count (0 for null), ``taken`` is ``copies`` times
     ``size``, and no document has more than ``most`` copies.  The same rows give
     the same copies again, however they are spread over tasks.  A null source is
     a source of its own, repeated rows are mixed one by one, and documents
@@ -117,7 +122,7 @@ def mixed(
     """
     sizes = cut_lineage(docs.select(
         F.col("doc_id").cast("bigint").alias("doc_id"), F.col("source").cast("string").alias("source"),
-        word_count(F.col("text").cast("string")).alias("size"),
+        word_count(F.col("text").cast("string")).alias("size"), _row().alias("row"),
     ))
     buckets = -(-sizes.count() // BUCKET_ROWS)
     targets = source_targets(sizes, weights, most).withColumnRenamed("source", "of_source")
@@ -125,7 +130,7 @@ def mixed(
     rows = (
         sizes.join(targets, sizes["source"].eqNullSafe(targets["of_source"])).drop("of_source")
         .withColumn("whole", F.floor(wanted)).withColumn("share", wanted - F.col("whole"))
-        .withColumn("bucket", F.pmod(F.xxhash64("doc_id"), F.lit(max(1, buckets))))
+        .withColumn("bucket", F.pmod("row", F.lit(max(1, buckets))))
         .withColumn("level", F.lit(0)).withColumn("extra", F.when(F.col("share") == 0, F.lit(0)).cast("bigint"))
     )
     rows = cut_lineage(rows)
@@ -140,17 +145,23 @@ def mixed(
         level, buckets = level + 1, -(-buckets // FAN_IN)
         rows = rows.withColumns({"bucket": F.floor(F.col("bucket") / FAN_IN), "level": F.lit(level)})
     copies = F.col("whole") + F.col("extra")
-    return settled.select("doc_id", "source", "size", "source_size", "target", copies.alias("copies"), (copies * F.col("size")).alias("taken"))
+    return settled.select("row", "doc_id", "source", "size", "source_size", "target", copies.alias("copies"), (copies * F.col("size")).alias("taken"))
 
 
 def mix(docs: DataFrame, weights: Sequence[float] = WEIGHTS, most: int = MOST_COPIES, seed: int = 0) -> DataFrame:
     """The mixed corpus: each row of ``docs`` as often as :func:`mixed` says; all columns stay.
 
-    Rows that share a ``doc_id`` are all repeated as often as the one with most copies.
+    Rows with the same id, source and text share their copies, and any of them may
+    stand for the others.
     """
-    copies = mixed(docs, weights, most, seed).where("copies > 0").groupBy(F.col("doc_id").alias("_id")).agg(F.max("copies").alias("_copies"))
-    repeated = docs.join(copies, docs["doc_id"].eqNullSafe(copies["_id"]))
-    return repeated.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*(docs[c] for c in docs.columns))
+    copies = mixed(docs, weights, most, seed).groupBy("row").agg(F.count(F.lit(1)).alias("rows"), F.sum("copies").alias("copies"))
+    copies = cut_lineage(copies.where("copies > 0"))
+    named = docs.select(F.struct(*docs.columns).alias("document"), _row().alias("row"))
+    taken = named.join(copies.where("rows = 1"), "row")
+    repeated = copies.where("rows > 1")
+    if not repeated.isEmpty():
+        taken = taken.unionByName(named.join(repeated, "row").dropDuplicates(["row"]))
+    return taken.withColumn("copy", F.explode(F.sequence(F.lit(1).cast("bigint"), "copies"))).select("document.*")
 
 
 def mixture_report(spark, tables_dir: str) -> DataFrame:

@@ -48,7 +48,7 @@ STRICT = Policy("strict", 1, tuple(RULES))
 
 def _words(text: Column) -> Column:
     """The text's words; an empty array for a null or blank text."""
-    trimmed = F.regexp_replace(text, rf"\A{SPACE}|{SPACE}\z", "")
+    trimmed = F.btrim(text, F.lit(" \t\n\x0b\x0c\r"))
     return F.when(F.length(trimmed) > 0, F.split(trimmed, SPACE)).otherwise(F.array().cast("array<string>"))
 
 

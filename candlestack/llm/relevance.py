@@ -15,10 +15,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candlestack.llm.text import mixed, slices, word_hashes
+from candlestack.llm.text import mixed, slices, word_count, word_hashes
 
 # Words of a block, which one task holds in memory with their pairs.
 BLOCK_WORDS = 1 << 20
@@ -50,25 +51,29 @@ def _counted(items: np.ndarray, target: np.ndarray) -> tuple[np.ndarray, np.ndar
 
 
 def _vocabulary(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The distinct words of each batch."""
     for whole in batches:
         for batch in slices(whole, "text"):
-            words, bounds = word_hashes(batch.column("text"), fold_case=True)
-            target = np.repeat(batch.column("target").to_numpy(zero_copy_only=False).astype(bool), np.diff(bounds))
-            found, _, n, n_target = _counted(words, target)
-            yield pa.record_batch([pa.array(found.view(np.int64)), pa.array(n), pa.array(n_target)], ["word", "n", "n_target"])
+            words, _ = word_hashes(batch.column("text"), fold_case=True)
+            yield pa.record_batch([pa.array(np.unique(words).view(np.int64))], ["word"])
+
+
+def _joined(column: pa.ChunkedArray) -> pa.Array:
+    return pa.concat_arrays(column.chunks) if column.num_chunks else pa.array([], column.type)
 
 
 class _Block:
     """The words and pairs of a block's texts, with their counts in it."""
 
-    def __init__(self, docs: pa.Table):
-        words, self.bounds = word_hashes(docs["text"].combine_chunks(), fold_case=True)
+    def __init__(self, docs: pa.Table, goods: pa.ChunkedArray):
+        words, self.bounds = word_hashes(_joined(docs["text"]), fold_case=True)
         self.sizes = np.diff(self.bounds)
         self.first = np.zeros(len(words), dtype=bool)
         self.first[self.bounds[:-1][self.sizes > 0]] = True
         later = np.flatnonzero(~self.first)
         pairs = mixed(words[later - 1] * np.uint64(0x9E3779B97F4A7C15) + words[later])
-        target = np.repeat(docs["target"].to_numpy().astype(bool), self.sizes)
+        good = pc.and_(docs["doc_id"].is_valid(), pc.is_in(docs["doc_id"], goods.drop_null()))
+        target = np.repeat(good.to_numpy().astype(bool), self.sizes)
         self.items, at, self.n, self.n_target = _counted(np.concatenate([words, pairs]), np.concatenate([target, target[later]]))
         self.words, self.pairs = at[: len(words)], np.zeros(len(words), dtype=np.int64)
         self.pairs[later] = at[len(words) :]
@@ -83,9 +88,11 @@ class _Block:
         return -np.log((together + SMOOTHING * alone) / (seen + SMOOTHING))
 
 
-def _own_counts(docs: pa.Table, parts: int) -> pa.Table:
+def _own_counts(docs: pa.Table, goods: pa.Table, parts: int) -> pa.Table:
     """A block's items and counts, one row for each range of hashes."""
-    own, block = _Block(docs), docs["block"][0].as_py()
+    if not docs.num_rows:
+        return _parcels([])
+    own, block = _Block(docs, goods["good"]), docs["block"][0].as_py()
     part = ((own.items >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
     cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(part)]
     return _parcels([
@@ -108,28 +115,34 @@ def _others_counts(parcels: pa.Table) -> pa.Table:
     return _parcels([(part, block, size, _packed(*(o[end - size : end] for o in others))) for part, block, size, end in keys])
 
 
-def relevance(docs: DataFrame, target: Column) -> DataFrame:
+def relevance(docs: DataFrame, targets: DataFrame) -> DataFrame:
     """``doc_id, n_words, target_loss, background_loss, difference`` for every row of ``docs``.
 
-    ``target`` is true on the rows that the target model learns from; null
-    counts as false.  Texts without words, null ones included, have null losses.
-    Without target rows both models are smooth, and no text is preferred by
-    much.  Repeated rows count and are scored one by one; columns that ``target``
-    does not use are ignored; an empty table gives no rows.
+    ``targets`` has the ``doc_id`` of the rows that the target model learns from;
+    null ids name none.  Texts without words, null ones included, have null
+    losses.  Without target rows both models are smooth, and no text is preferred
+    by much.  Repeated rows count and are scored one by one; other columns are
+    ignored; an empty table gives no rows.
     """
-    rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"), F.coalesce(target, F.lit(False)).alias("target"))
-    words = rows.select("text", "target").mapInArrow(_vocabulary, "word bigint, n bigint, n_target bigint").groupBy("word").agg(F.sum("n").alias("n"), F.sum("n_target").alias("n_target"))
-    vocabulary, total, target_total = (x or 0 for x in words.agg(F.count("word"), F.sum("n"), F.sum("n_target")).first())
+    rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    wanted = targets.select(F.col("doc_id").cast("bigint").alias("good")).where("good is not null").distinct()
+    sizes = rows.groupBy("doc_id").agg(F.sum(word_count(F.col("text"))).alias("n"))
+    in_target = F.when(F.col("good").isNotNull(), F.col("n"))
+    total, target_total = (x or 0 for x in sizes.join(wanted, F.col("doc_id") == F.col("good"), "left").agg(F.sum("n"), F.sum(in_target)).first())
+    vocabulary = rows.select("text").mapInArrow(_vocabulary, "word bigint").distinct().count()
     scale = max(1, target_total) / max(1, total)
 
     # several blocks for each task, so that tasks get about equal shares
     blocks = max(total // BLOCK_WORDS, 3 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    dealt = rows.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)))
-    own = dealt.groupBy("block").applyInArrow(lambda texts: _own_counts(texts, blocks), _PARCEL)
+    block_of = lambda key: F.pmod(F.xxhash64(key), F.lit(blocks)).alias("block")
+    # Texts move once, to their blocks, and the ids of target documents follow them there.
+    dealt = rows.select("doc_id", "text", block_of(F.coalesce("doc_id", F.xxhash64("text"))))
+    goods = wanted.select("good", block_of("good"), *(F.lit(None).cast(t).alias(c) for c, t in (("part", "bigint"), ("size", "bigint"), ("packed", "binary"))))
+    own = dealt.groupBy("block").cogroup(goods.groupBy("block")).applyInArrow(lambda texts, goods: _own_counts(texts, goods, blocks), _PARCEL)
     others = own.groupBy("part").applyInArrow(_others_counts, _PARCEL)
 
-    def scored(texts: pa.Table, parcels: pa.Table) -> pa.Table:
-        own, parcels = _Block(texts), parcels.sort_by("part")
+    def scored(texts: pa.Table, mail: pa.Table) -> pa.Table:
+        own, parcels = _Block(texts, mail["good"]), mail.filter(mail["part"].is_valid()).sort_by("part")
         if parcels.num_rows:
             counts = [_unpacked(p.as_py(), size, 2) for p, size in zip(parcels["packed"], parcels["size"].to_pylist())]
             n, n_target = np.concatenate(counts, axis=1).astype(np.int64)
@@ -142,12 +155,11 @@ def relevance(docs: DataFrame, target: Column) -> DataFrame:
         return pa.table([texts["doc_id"], pa.array(own.sizes, pa.int64()), *losses], ["doc_id", "n_words", "target_loss", "background_loss", "difference"])
 
     schema = "doc_id bigint, n_words bigint, target_loss double, background_loss double, difference double"
-    return dealt.groupBy("block").cogroup(others.groupBy("block")).applyInArrow(scored, schema)
+    mail = others.unionByName(goods, allowMissingColumns=True)
+    return dealt.groupBy("block").cogroup(mail.groupBy("block")).applyInArrow(scored, schema)
 
 
 def relevance_report(spark, tables_dir: str) -> DataFrame:
     """How much each document resembles those that are labelled good and not toxic."""
-    docs = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text")
     labels = spark.read.parquet(f"{tables_dir}/labels.parquet")
-    good = labels.where("quality = 1 and toxic = 0").select(F.col("doc_id").alias("good_id")).distinct()
-    return relevance(docs.join(good, docs["doc_id"] == good["good_id"], "left"), F.col("good_id").isNotNull())
+    return relevance(spark.read.parquet(f"{tables_dir}/documents.parquet"), labels.where("quality = 1 and toxic = 0"))

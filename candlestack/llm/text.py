@@ -47,13 +47,13 @@ def one_of_each(docs: DataFrame, judged: DataFrame) -> DataFrame:
     rows = judged.groupBy("group", "key").agg(F.count(F.lit(1)).alias("n"), F.max("rank").alias("rank"))
     best = rows.groupBy("group").agg(F.sum("n").alias("size"), F.max(F.struct("rank", "key"))["key"].alias("best")).where("size > 1")
     other = rows.join(best, "group").where("key <> best or n > 1")
-    other = cut_lineage(other.select(F.col("key").alias("_row_key"), (F.col("key") == F.col("best")).alias("repeated")))
-    keyed = docs.withColumn("_row_key", row_key())
-    left = keyed.join(other.select("_row_key"), "_row_key", "left_anti")
-    repeated = other.where("repeated").select("_row_key")
+    other = cut_lineage(other.select("key", (F.col("key") == F.col("best")).alias("repeated")))
+    keyed = docs.select(F.struct(*docs.columns).alias("document"), row_key().alias("key"))
+    left = keyed.join(other.select("key"), "key", "left_anti")
+    repeated = other.where("repeated").select("key")
     if not repeated.isEmpty():
-        left = left.unionByName(keyed.join(repeated, "_row_key", "left_semi").dropDuplicates(["_row_key"]))
-    return left.drop("_row_key")
+        left = left.unionByName(keyed.join(repeated, "key", "left_semi").dropDuplicates(["key"]))
+    return left.select("document.*")
 
 
 def word_count(text: Column) -> Column:

@@ -1,6 +1,8 @@
 import math
 import os
+import time
 from collections import Counter
+from hashlib import sha256
 from pathlib import Path
 from zlib import crc32
 
@@ -119,7 +121,7 @@ TURNS = [("user", "### a: </turn>\n"), ("assistant", "\\</turn> #### b \\h"), (N
 
 def test_formatted_conversations_read_back(spark):
     rows = [(c, t, *turn) for c in (1, None) for t, turn in enumerate(TURNS * (40 if c else 1))]
-    found = chat.rendered_turns(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).collect()
+    found = chat.rendered_turns(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"), chat.marked_turns, 0).collect()
     for conv in (1, None):
         own = sorted((r for r in found if r.conv_id == conv), key=lambda r: r.number)
         want = [chat.Turn(role or "", content or "") for _, _, role, content in (r for r in rows if r[0] == conv)]
@@ -137,6 +139,37 @@ def test_template_that_rewrites_history_is_found():
     assert [rendering.add(chat.Turn("assistant", t))[-1] for t in ("x|y", "z", "w")] == [False, True, False]
 
 
+@pytest.mark.parametrize("looks_back", [None, 3])
+def test_long_conversations_are_rendered_whole(looks_back):
+    # invented templates: one numbers all turns, the other repeats the text of three turns before
+    numbered = lambda turns: "".join(f"{i} {t.text};" for i, t in enumerate(turns))
+    echoing = lambda turns: "".join(f"{turns[i - 3].text if i > 2 else ''} {t.text};" for i, t in enumerate(turns))
+    template = echoing if looks_back else numbered
+    turns = [chat.Turn("user", f"t{i}") for i in range(200)]
+    rendering = chat.Rendering(template, looks_back)
+    found = [rendering.add(turn) for turn in turns]
+    if looks_back is None:
+        assert "".join(text for text, *_ in found) == template(turns)
+    assert [text[start:end] for text, _, start, end, _ in found] == [t.text for t in turns]
+    assert not any(rewritten for *_, rewritten in found)
+
+
+def test_conversation_digests_match_the_turns(spark):
+    # invented turns full of the template's own marks
+    texts = [None, "", "### assistant: </turn>\n", "\\l \\ <", "a\nb é"]
+    rows = [(c, t, ("user", "assistant", None)[(c + t) % 3], texts[(c * t) % 5]) for c in range(4) for t in range(70 * c + 1)]
+    want = {}
+    for c in range(4):
+        own = [(role or "", text or "") for conv, _, role, text in rows if conv == c]
+        learnt = "".join(text for role, text in own if role == "assistant")
+        digest = lambda text: sha256(text.encode()).hexdigest()
+        formatted = len(chat.marked_turns([chat.Turn(*turn) for turn in own]))
+        want[c] = (len(own), digest("".join(f"{role}\n{text}\n" for role, text in own)), len(learnt), digest(learnt), formatted)
+    frame = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string").repartition(5)
+    found = chat.conversation_digests(frame).select("conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars")
+    assert {r[0]: tuple(r)[1:] for r in found.collect()} == want
+
+
 def test_urls_are_judged_by_the_entries_active_when_fetched(spark):
     changes = spark.createDataFrame([
         ("Bad.example", "block", 10), ("bad.example", "remove", 20), ("bad.example", "block", 30), ("bad.example/ok", "allow", 12),
@@ -154,16 +187,45 @@ def test_urls_are_judged_by_the_entries_active_when_fetched(spark):
     assert {(r.page_id, r.blocked) for r in found} == {(i, blocked) for i, (*_, blocked) in enumerate(cases)}
 
 
+def test_texts_without_letters_have_no_language(spark):
+    rows = [(0, "ab cd", "en"), (1, "½ ² ① 12 _ !", None), (2, "²ab", None), (3, None, None), (4, "一", None)]
+    found = identified(spark.createDataFrame(rows, "doc_id long, text string, lang string"), F.lit(False)).collect()
+    assert {r.doc_id: r.lang_pred for r in found} == {0: "en", 1: "und", 2: "en", 3: "und", 4: "en"}
+
+
+def test_long_runs_of_spaces_are_measured_in_linear_time(spark):
+    rows = [(1, f"a{' ' * 1_000_000}b\n{' ' * 1_000_000}", *[None] * 6)]
+    start = time.monotonic()
+    assert [r.n_words for r in rule_ledger(brute.frame(spark, rows)).collect()] == [2]
+    assert time.monotonic() - start < 60
+
+
+def test_each_row_enters_the_mix_by_its_own_copies(spark):
+    # rows without id, repeated rows, and columns with the operator's own names
+    rows = [(None, f"w{i} " * (1 + i % 40), "s0") for i in range(300)] + [(7, "a b c", "s1")] * 5 + [(7, "a b", None)]
+    docs = spark.createDataFrame([(*r, 1, 2) for r in rows], "doc_id long, text string, source string, copies int, row int")
+    counts = mixed(docs)
+    per_source = {r.source: (r.taken, r.target) for r in counts.groupBy("source").agg(F.sum("taken").alias("taken"), F.first("target").alias("target")).collect()}
+    out = mix(docs)
+    assert out.columns == docs.columns
+    words = Counter()
+    for r in out.collect():
+        words[r.source] += len(r.text.split())
+    assert {s: words[s] for s in per_source} == {s: taken for s, (taken, _) in per_source.items()}
+    assert all(abs(taken - target) <= 40 for taken, target in per_source.values())
+
+
 def test_relevance_tells_good_texts_from_others(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     docs = spark.read.parquet(f"{folder}/documents.parquet").join(spark.read.parquet(f"{folder}/labels.parquet"), "doc_id")
-    found = relevance(docs, (F.col("quality") == 1) & (F.col("doc_id") % 2 == 0)).toPandas()
+    found = relevance(docs, docs.where("quality = 1 and doc_id % 2 = 0")).toPandas()
     labels = duckdb.sql(f"select doc_id, quality from '{folder}/labels.parquet' where doc_id % 2 = 1").df()
     held_out = found.merge(labels, on="doc_id").groupby("quality").difference.median()
     assert held_out[1] + 1 < held_out[0]
-    odd = relevance(brute.frame(spark, [(1, None, *[None] * 6), (None, "a b", *[None] * 6)]), F.lit(None).cast("boolean")).collect()
+    odd = brute.frame(spark, [(1, None, *[None] * 6), (None, "a b", *[None] * 6)])
+    odd = relevance(odd, odd.where("doc_id is null")).collect()
     assert sorted((r.n_words, r.difference is None) for r in odd) == [(0, True), (2, False)]
-    assert relevance(brute.frame(spark, []), F.lit(True)).count() == 0
+    assert relevance(brute.frame(spark, []), docs).count() == 0
 
 
 def test_relevance_counts_every_word_and_pair_exactly(spark):
@@ -171,7 +233,7 @@ def test_relevance_counts_every_word_and_pair_exactly(spark):
     rng = np.random.default_rng(5)
     texts = [" ".join(map(str, rng.integers(0, 40_000, 20_000))) for _ in range(80)] + ["1 2 3 1 2", "1 2 3 1 2", "A a b", None]
     rows = [(i // 2 if i > 79 else i, t, *[None] * 6) for i, t in enumerate(texts)]
-    found = relevance(brute.frame(spark, rows), F.col("doc_id") % 3 == 1).collect()
+    found = relevance(brute.frame(spark, rows), brute.frame(spark, rows).where("doc_id % 3 = 1")).collect()
     counts = {True: Counter(), False: Counter()}
     for doc_id, content, *_ in rows:
         words = (content or "").lower().split()
