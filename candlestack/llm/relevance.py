@@ -22,7 +22,9 @@ from pyspark.sql import functions as F
 from candlestack.llm.text import mixed, slices, word_count, word_hashes
 
 # Words of a block, which one task holds in memory with their pairs.
-BLOCK_WORDS = 1 << 20
+BLOCK_WORDS = 1 << 19
+# Words of the corpus for each range of hashes; one task holds the counts of a range.
+PART_WORDS = 1 << 20
 SMOOTHING = 50.0
 
 _PARCEL = "part bigint, block bigint, size bigint, packed binary"
@@ -132,13 +134,12 @@ def relevance(docs: DataFrame, targets: DataFrame) -> DataFrame:
     vocabulary = rows.select("text").mapInArrow(_vocabulary, "word bigint").distinct().count()
     scale = max(1, target_total) / max(1, total)
 
-    # several blocks for each task, so that tasks get about equal shares
-    blocks = max(total // BLOCK_WORDS, 3 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    blocks, parts = (max(1, total // words) for words in (BLOCK_WORDS, PART_WORDS))
     block_of = lambda key: F.pmod(F.xxhash64(key), F.lit(blocks)).alias("block")
     # Texts move once, to their blocks, and the ids of target documents follow them there.
     dealt = rows.select("doc_id", "text", block_of(F.coalesce("doc_id", F.xxhash64("text"))))
     goods = wanted.select("good", block_of("good"), *(F.lit(None).cast(t).alias(c) for c, t in (("part", "bigint"), ("size", "bigint"), ("packed", "binary"))))
-    own = dealt.groupBy("block").cogroup(goods.groupBy("block")).applyInArrow(lambda texts, goods: _own_counts(texts, goods, blocks), _PARCEL)
+    own = dealt.groupBy("block").cogroup(goods.groupBy("block")).applyInArrow(lambda texts, goods: _own_counts(texts, goods, parts), _PARCEL)
     others = own.groupBy("part").applyInArrow(_others_counts, _PARCEL)
 
     def scored(texts: pa.Table, mail: pa.Table) -> pa.Table:
