@@ -3,6 +3,11 @@
 Each stage works on the table its predecessor left.  All but the last return
 documents with their columns; the last returns the place of every piece of text
 in the training sequences.
+
+Null texts count as empty and are rejected by the quality rules.  Repeated rows are
+copies of each other, so one stays; of near copies any member of the group may stay.
+Rows without ``doc_id`` or source, and further columns, pass through every stage but the
+last.  An empty table gives no rows.
 """
 
 from __future__ import annotations
