@@ -1,4 +1,4 @@
-"""How prices move from day to day: returns, market beta and a backtest.
+"""How prices move from day to day: returns, market beta, correlations and a backtest.
 
 All work on complete daily bars.  A symbol's previous day is its previous bar,
 however long ago.
@@ -55,6 +55,33 @@ def market_beta(daily: DataFrame, index: str = MARKET_INDEX) -> DataFrame:
     )
 
 
+def pair_correlations(daily: DataFrame, blocks: int = 16) -> DataFrame:
+    """``symbol_a, symbol_b, returns, correlation`` of every two symbols with two or more shared returns.
+
+    Returns are shared if they span the same two days.  Symbols are spread over
+    ``blocks``, and every two blocks meet in a partition of their own: each
+    return is sent ``blocks`` times, and no sums of pairs are shuffled.  The work
+    of a partition grows with the square of its symbols, so give thousands of
+    symbols more blocks.
+    """
+    previous = F.lag("trade_date").over(_history())
+    block = F.pmod(F.xxhash64("symbol"), F.lit(blocks)).cast("int")
+    moves = daily.select("symbol", previous.alias("since"), "trade_date", (growth() - 1).alias("move"), block.alias("block")).filter("since is not null")
+    every_block = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+
+    def side(name: str, own: str, other: str) -> DataFrame:
+        sent = moves.select(F.col("symbol").alias(f"symbol_{name}"), "since", "trade_date", F.col("move").alias(name), F.col("block").alias(own), every_block.alias(other))
+        return sent.repartition(blocks * blocks, "block_a", "block_b")
+
+    shared = side("a", "block_a", "block_b").join(side("b", "block_b", "block_a"), ["block_a", "block_b", "since", "trade_date"])
+    varies = (F.min("a") < F.max("a")) & (F.min("b") < F.max("b"))
+    correlation = F.try_divide(F.covar_pop("a", "b"), F.stddev_pop("a") * F.stddev_pop("b"))
+    pairs = shared.filter("symbol_a < symbol_b").groupBy("block_a", "block_b", "symbol_a", "symbol_b").agg(
+        F.count(F.lit(1)).alias("returns"), F.when(varies, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), correlation))).alias("correlation")
+    )
+    return pairs.filter("returns >= 2").select("symbol_a", "symbol_b", "returns", "correlation")
+
+
 def backtest_crossover(daily: DataFrame, fast: str = "sma5", slow: str = "sma20") -> DataFrame:
     """What each symbol would have earned, held only while its fast average is above the slow one.
 

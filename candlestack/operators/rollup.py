@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -43,3 +43,32 @@ def daily_ohlcv(
 def drop_incomplete_days(daily: DataFrame) -> DataFrame:
     """Remove days that lack any of open, high, low, close or volume."""
     return daily.dropna(subset=["open", "high", "low", "close", "volume"])
+
+
+def daily_versions(clean: DataFrame) -> DataFrame:
+    """Every state of each daily bar, one for each run that wrote lines of its day.
+
+    The result is ``symbol, trade_date, load_run, version, next_run`` and the
+    prices and volume of :func:`daily_ohlcv` over the lines written up to that
+    run.  What was known after run R is the version with ``load_run <= R`` and
+    no ``next_run`` up to R.  Lines are summed up for each run before they are
+    shuffled; a day then has one row for each of its runs.
+    """
+    first = lambda value: F.struct("bar_ts", "line_no", F.col(value).alias("value"))
+    known = lambda value: F.when(F.col(value).isNotNull(), first(value))
+    runs = clean.groupBy("symbol", F.to_date("bar_ts").alias("trade_date"), "load_run").agg(
+        F.min(known("open")).alias("open"), F.max("high").alias("high"), F.min("low").alias("low"),
+        F.max(known("close")).alias("close"), F.sum("volume").alias("volume"),
+    ).filter("trade_date is not null")
+    w = Window.partitionBy("symbol", "trade_date").orderBy("load_run")
+    so_far = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return runs.select(
+        "symbol", "trade_date", "load_run",
+        F.row_number().over(w).cast("bigint").alias("version"),
+        F.lead("load_run").over(w).alias("next_run"),
+        F.min("open").over(so_far)["value"].alias("open"),
+        F.max("high").over(so_far).alias("high"),
+        F.min("low").over(so_far).alias("low"),
+        F.max("close").over(so_far)["value"].alias("close"),
+        F.coalesce(F.sum("volume").over(so_far), F.lit(0)).cast("bigint").alias("volume"),
+    )
