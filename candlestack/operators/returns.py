@@ -59,24 +59,28 @@ def pair_correlations(daily: DataFrame, blocks: int = 16) -> DataFrame:
     """``symbol_a, symbol_b, returns, correlation`` of every two symbols with two or more shared returns.
 
     Returns are shared if they span the same two days.  Symbols are spread over
-    ``blocks``, and every two blocks meet in a partition of their own: each
-    return is sent ``blocks`` times, and no sums of pairs are shuffled.  The work
-    of a partition grows with the square of its symbols, so give thousands of
-    symbols more blocks.
+    ``blocks``, and every two blocks meet in a partition of their own, where all
+    days of their pairs are compared: each return is sent ``blocks`` times, and
+    nothing is shuffled for each pair.  The work of a partition grows with the
+    square of its symbols, so give many thousands of symbols more blocks.
     """
     previous = F.lag("trade_date").over(_history())
     block = F.pmod(F.xxhash64("symbol"), F.lit(blocks)).cast("int")
     moves = daily.select("symbol", previous.alias("since"), "trade_date", (growth() - 1).alias("move"), block.alias("block")).filter("since is not null")
-    every_block = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
-
-    def side(name: str, own: str, other: str) -> DataFrame:
-        sent = moves.select(F.col("symbol").alias(f"symbol_{name}"), "since", "trade_date", F.col("move").alias(name), F.col("block").alias(own), every_block.alias(other))
-        return sent.repartition(blocks * blocks, "block_a", "block_b")
-
-    shared = side("a", "block_a", "block_b").join(side("b", "block_b", "block_a"), ["block_a", "block_b", "since", "trade_date"])
+    sent = moves.withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))).select(
+        F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "since", "trade_date",
+        F.struct("symbol", "move", "block").alias("one"),
+    )
+    meeting = sent.repartition(blocks * (blocks + 1) // 2, "low", "high").groupBy("low", "high", "since", "trade_date")
+    # One day of two blocks: at most one return for each of their symbols.
+    together = meeting.agg(F.collect_list("one").alias("all"))
+    both = together.select("low", "high", "all", F.explode("all").alias("a")).select("low", "high", "a", F.explode("all").alias("b"))
+    # Two symbols of one block meet where the block meets itself.
+    once = (F.col("a.symbol") < F.col("b.symbol")) & ((F.col("low") == F.col("high")) | (F.col("a.block") != F.col("b.block")))
+    shared = both.filter(once).select("low", "high", F.col("a.symbol").alias("symbol_a"), F.col("b.symbol").alias("symbol_b"), F.col("a.move").alias("a"), F.col("b.move").alias("b"))
     varies = (F.min("a") < F.max("a")) & (F.min("b") < F.max("b"))
     correlation = F.try_divide(F.covar_pop("a", "b"), F.stddev_pop("a") * F.stddev_pop("b"))
-    pairs = shared.filter("symbol_a < symbol_b").groupBy("block_a", "block_b", "symbol_a", "symbol_b").agg(
+    pairs = shared.groupBy("low", "high", "symbol_a", "symbol_b").agg(
         F.count(F.lit(1)).alias("returns"), F.when(varies, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), correlation))).alias("correlation")
     )
     return pairs.filter("returns >= 2").select("symbol_a", "symbol_b", "returns", "correlation")
