@@ -18,10 +18,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from candlestack.llm.text import slices
+from candlestack.llm.text import row_key, slices
 
-# Labelled documents that the model is fitted on, about; more are sampled by a hash of doc_id.
-TRAINING_DOCS = 20_000
+# Labelled documents of each language that the model is fitted on, about; of more, a sample is taken.
+TRAINING_DOCS = 5_000
 # Entries kept per language: words, and n-grams of each length.
 WORDS, GRAMS = 30_000, 10_000
 LONGEST = 4
@@ -120,14 +120,17 @@ def _predicted(batches: Iterator[pa.RecordBatch], model: LanguageModel) -> Itera
 
 
 def fitted(labelled: DataFrame, docs: int = TRAINING_DOCS, words: int = WORDS, grams: int = GRAMS) -> LanguageModel:
-    """A model of the languages in ``lang``, from the ``text`` of about ``docs`` rows.
+    """A model of the languages in ``lang``, from the ``text`` of about ``docs`` rows of each.
 
-    Rows without text or ``lang`` are left out.  The driver receives at most
-    ``words + 4 * grams`` entries per language.
+    A language with fewer rows is learnt from all of them.  Rows without text or
+    ``lang`` are left out.  The driver receives at most ``words + 4 * grams``
+    entries per language.
     """
     usable = labelled.where("text is not null and lang is not null")
-    share = docs / max(docs, usable.count())
-    sample = usable.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < share * (1 << 20)).select("lang", "text")
+    place, kept = F.pmod(row_key(), F.lit(1 << 30)), F.lit(True)
+    for lang, n in usable.groupBy("lang").count().where(F.col("count") > docs).collect():
+        kept = F.when(F.col("lang") == lang, place < docs / n * (1 << 30)).otherwise(kept)
+    sample = usable.where(kept).select("lang", "text")
     counted = sample.mapInArrow(_count_words, "lang string, word string, n bigint").groupBy("lang", "word").agg(F.sum("n").alias("n"))
     parts = counted.mapInArrow(_count_grams, "lang string, size int, entry string, n bigint")
     entries = parts.groupBy("lang", "size", "entry").agg(F.sum("n").alias("n")).unionByName(

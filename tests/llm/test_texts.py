@@ -193,6 +193,13 @@ def test_texts_without_letters_have_no_language(spark):
     assert {r.doc_id: r.lang_pred for r in found} == {0: "en", 1: "und", 2: "en", 3: "und", 4: "en"}
 
 
+def test_rare_languages_are_learnt_beside_frequent_ones(spark):
+    # Made-up words; no row has an id, so the sample cannot depend on ids.
+    rows = [(None, f"the house number {i}", "en") for i in range(3000)] + [(None, "talo järvi metsä", "fi")] * 2
+    found = identified(spark.createDataFrame(rows, "doc_id long, text string, lang string"), F.lit(False), training_docs=100)
+    assert {r.lang_pred: r["count"] for r in found.groupBy("lang_pred").count().collect()} == {"en": 3000, "fi": 2}
+
+
 def test_long_runs_of_spaces_are_measured_in_linear_time(spark):
     rows = [(1, f"a{' ' * 1_000_000}b\n{' ' * 1_000_000}", *[None] * 6)]
     start = time.monotonic()
