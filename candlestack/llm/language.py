@@ -29,9 +29,18 @@ UNDETERMINED = "und"
 # Scored words that a worker remembers.
 REMEMBERED = 200_000
 
-# Number signs such as ½ or ² count as word characters, but are no letters.
-_SIGNS = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if c.isnumeric() and not c.isalpha() and not c.isdecimal())
-_LETTERS = re.compile(rf"[^\W\d_{_SIGNS}]+")
+_LETTERS = re.compile(r"[^\W\d_]+")
+# Number signs such as ½ or ² match the pattern, but are no letters.
+_SIGNS = frozenset(c for c in map(chr, range(sys.maxunicode + 1)) if c.isnumeric() and not c.isalpha() and not c.isdecimal())
+_WITHOUT_SIGNS = str.maketrans(dict.fromkeys(_SIGNS, " "))
+
+
+def _words(text: str) -> list[str]:
+    """The runs of letters in a text, in lower case."""
+    text = text.lower()
+    if not text.isascii() and not _SIGNS.isdisjoint(text):
+        text = text.translate(_WITHOUT_SIGNS)
+    return _LETTERS.findall(text)
 
 
 def _grams(word: str, n: int) -> list[str]:
@@ -44,7 +53,7 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         counts: Counter = Counter()
         for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text")):
-            counts.update((lang, word) for word in _LETTERS.findall(text.as_py().lower()))
+            counts.update((lang, word) for word in _words(text.as_py()))
         columns = [pa.array([k[0] for k in counts], pa.string()), pa.array([k[1] for k in counts], pa.string()), pa.array(counts.values(), pa.int64())]
         yield pa.record_batch(columns, ["lang", "word", "n"])
 
@@ -103,7 +112,7 @@ def _predicted(batches: Iterator[pa.RecordBatch], model: LanguageModel) -> Itera
         for batch in slices(whole, "text"):
             found, bounds = [], [0]
             for text in batch.column("text"):
-                found.extend(map(known.__getitem__, _LETTERS.findall((text.as_py() or "").lower())))
+                found.extend(map(known.__getitem__, _words(text.as_py() or "")))
                 bounds.append(len(found))
             totals = np.zeros((batch.num_rows, max(1, len(model.languages))))
             filled = np.diff(bounds) > 0
