@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlestack.operators.sequence import line_block, with_sequence
+from candlestack.sinks.daily import DAILY_CSV_HEADER
 
 # Header line of an exported minute file, in the vendor's column order.
 MINUTE_CSV_HEADER = "ts,Open,High,Low,Close,Volume,Amount"
@@ -29,8 +30,8 @@ def export_symbol_map(symbol_map: DataFrame, path: str) -> DataFrame:
     frame = spark.createDataFrame([(0, "{"), (total + 1, "}")], "_key bigint, value string")
     (
         lines.unionByName(frame)
-        .orderBy("_key")
-        .coalesce(1)
+        .repartition(1)
+        .sortWithinPartitions("_key")
         .select("value")
         .write.mode("overwrite")
         .text(path)
@@ -73,6 +74,11 @@ def plain_decimal(x: Column) -> Column:
     return F.when(s.isNotNull(), F.concat(F.when(neg, F.lit("-")).otherwise(F.lit("")), plain))
 
 
+def _fields(*columns: str) -> Column:
+    """Comma-separated decimals of double columns, nulls empty; their long expression is built only once."""
+    return F.array_join(F.transform(F.array(*columns), plain_decimal), ",", "")
+
+
 def minute_csv_lines(bars: DataFrame) -> DataFrame:
     """Lines of one ``{symbol}_min.csv`` text per symbol, numbered from 1 (the header)."""
     # Copies of a line are identical rows; distinct over the exported columns keeps one.
@@ -80,21 +86,15 @@ def minute_csv_lines(bars: DataFrame) -> DataFrame:
     numbered = with_sequence(
         distinct, ["line_no"], "_out_line", partition_by=["symbol"], start=2, bucket=line_block()
     )
-    def field(c: str) -> Column:
-        return F.coalesce(plain_decimal(F.col(c)), F.lit(""))
-
     data = numbered.select(
         F.concat(F.col("symbol"), F.lit("_min.csv")).alias("file_name"),
         F.col("_out_line").alias("line_no"),
         F.concat_ws(
             ",",
             F.coalesce(F.col("ts"), F.lit("")),
-            field("open"),
-            field("high"),
-            field("low"),
-            field("close"),
+            _fields("open", "high", "low", "close"),
             F.coalesce(F.col("volume").cast("string"), F.lit("")),
-            field("amount"),
+            _fields("amount"),
         ).alias("line"),
     )
     headers = distinct.select("symbol").distinct().select(
@@ -105,10 +105,6 @@ def minute_csv_lines(bars: DataFrame) -> DataFrame:
     return data.unionByName(headers)
 
 
-# Header line of an exported daily file.
-DAILY_CSV_HEADER = "ts,Open,High,Low,Close,Volume,SMA5,SMA10,SMA20,SMA60,EMA5,EMA10,EMA20,EMA60"
-
-
 def daily_csv_lines(daily: DataFrame) -> DataFrame:
     """Lines of one ``{symbol}_day.csv`` text per symbol: header, then days in date order.
 
@@ -117,10 +113,6 @@ def daily_csv_lines(daily: DataFrame) -> DataFrame:
     numbered = with_sequence(
         daily, ["trade_date"], "_out_line", partition_by=["symbol"], start=2, bucket=F.year("trade_date")
     )
-
-    def field(c: str) -> Column:
-        return F.coalesce(plain_decimal(F.col(c)), F.lit(""))
-
     averages = [f"{k}{n}" for k in ("sma", "ema") for n in (5, 10, 20, 60)]
     data = numbered.select(
         F.concat(F.col("symbol"), F.lit("_day.csv")).alias("file_name"),
@@ -128,18 +120,15 @@ def daily_csv_lines(daily: DataFrame) -> DataFrame:
         F.concat_ws(
             ",",
             F.col("trade_date").cast("string"),
-            field("open"),
-            field("high"),
-            field("low"),
-            field("close"),
+            _fields("open", "high", "low", "close"),
             F.coalesce(F.col("volume").cast("string"), F.lit("")),
-            *[field(c) for c in averages],
+            _fields(*averages),
         ).alias("line"),
     )
     headers = daily.select("symbol").distinct().select(
         F.concat(F.col("symbol"), F.lit("_day.csv")).alias("file_name"),
         F.lit(1).cast("bigint").alias("line_no"),
-        F.lit(DAILY_CSV_HEADER).alias("line"),
+        F.lit(",".join(DAILY_CSV_HEADER)).alias("line"),
     )
     return data.unionByName(headers)
 
