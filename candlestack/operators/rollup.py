@@ -8,31 +8,44 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def _place_in_day(ts_col: str = "bar_ts", line_col: str = "line_no") -> Column:
+    """Where a line stands in its day: time of day, then line number (null first), as one exact number.
+
+    Spark aggregates by hash as long as all it keeps has a fixed size.  With a
+    struct as key it would sort all minute rows first.
+    """
+    ts = F.col(ts_col)
+    micros = (F.hour(ts) * 3600 + F.minute(ts) * 60).cast("bigint") * 1_000_000 + (F.extract(F.lit("SECOND"), ts) * 1_000_000).cast("bigint")
+    line = F.coalesce(F.col(line_col).cast("decimal(20,0)"), F.lit("-1e19").cast("decimal(20,0)"))
+    return micros.cast("decimal(11,0)") * F.lit("1e20").cast("decimal(21,0)") + line
+
+
 def daily_ohlcv(
     clean: DataFrame,
     ts_col: str = "bar_ts",
-    order_by: Sequence[str] = ("bar_ts", "line_no"),
+    line_col: str = "line_no",
     also: Sequence[Column] = (),
 ) -> DataFrame:
     """One open/high/low/close/volume bar per symbol and calendar day.
 
     Days run midnight to midnight on the naive bar time.  ``open`` is the open
-    of the first row (in ``order_by`` order) whose open is non-null, ``close``
+    of the first row (by time, then ``line_col``) whose open is non-null, ``close``
     the close of the last row whose close is non-null; every row adds to
     ``volume``.  ``also`` are further aggregates of the same rows, each with its
     alias, so that they need no second pass.  The aggregate is partial on the map side, so only one row per
     symbol-day and task crosses the shuffle.
     """
-    key = F.struct(*[F.col(c) for c in order_by])
+    place = F.col("_place")
     # Rows without a time form one null-date group per symbol that is dropped after the
     # aggregate; filtering first would make Catalyst evaluate the time parse twice.
     return (
-        clean.groupBy("symbol", F.to_date(ts_col).alias("trade_date"))
+        clean.withColumn("_place", _place_in_day(ts_col, line_col))
+        .groupBy("symbol", F.to_date(ts_col).alias("trade_date"))
         .agg(
-            F.min_by("open", F.when(F.col("open").isNotNull(), key)).alias("open"),
+            F.min_by("open", F.when(F.col("open").isNotNull(), place)).alias("open"),
             F.max("high").alias("high"),
             F.min("low").alias("low"),
-            F.max_by("close", F.when(F.col("close").isNotNull(), key)).alias("close"),
+            F.max_by("close", F.when(F.col("close").isNotNull(), place)).alias("close"),
             F.coalesce(F.sum("volume"), F.lit(0)).cast("bigint").alias("volume"),
             *also,
         )
@@ -54,11 +67,12 @@ def daily_versions(clean: DataFrame) -> DataFrame:
     no ``next_run`` up to R.  Lines are summed up for each run before they are
     shuffled; a day then has one row for each of its runs.
     """
-    first = lambda value: F.struct("bar_ts", "line_no", F.col(value).alias("value"))
-    known = lambda value: F.when(F.col(value).isNotNull(), first(value))
-    runs = clean.groupBy("symbol", F.to_date("bar_ts").alias("trade_date"), "load_run").agg(
-        F.min(known("open")).alias("open"), F.max("high").alias("high"), F.min("low").alias("low"),
-        F.max(known("close")).alias("close"), F.sum("volume").alias("volume"),
+    known = lambda value: F.when(F.col(value).isNotNull(), F.col("_place"))
+    runs = clean.withColumn("_place", _place_in_day()).groupBy("symbol", F.to_date("bar_ts").alias("trade_date"), "load_run").agg(
+        F.min_by("open", known("open")).alias("open"), F.min(known("open")).alias("opened"),
+        F.max("high").alias("high"), F.min("low").alias("low"),
+        F.max_by("close", known("close")).alias("close"), F.max(known("close")).alias("closed"),
+        F.sum("volume").alias("volume"),
     ).filter("trade_date is not null")
     w = Window.partitionBy("symbol", "trade_date").orderBy("load_run")
     so_far = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -66,9 +80,9 @@ def daily_versions(clean: DataFrame) -> DataFrame:
         "symbol", "trade_date", "load_run",
         F.row_number().over(w).cast("bigint").alias("version"),
         F.lead("load_run").over(w).alias("next_run"),
-        F.min("open").over(so_far)["value"].alias("open"),
+        F.min_by("open", "opened").over(so_far).alias("open"),
         F.max("high").over(so_far).alias("high"),
         F.min("low").over(so_far).alias("low"),
-        F.max("close").over(so_far)["value"].alias("close"),
+        F.max_by("close", "closed").over(so_far).alias("close"),
         F.coalesce(F.sum("volume").over(so_far), F.lit(0)).cast("bigint").alias("volume"),
     )
