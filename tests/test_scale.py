@@ -37,3 +37,9 @@ def test_open_and_close_follow_time_then_line_number(spark):
     clean = clean_minute_bars(lines)
     assert [tuple(r) for r in rollup.daily_ohlcv(clean).collect()] == [("0050", dt.date(2024, 3, 10), 6.0, 9.0, 4.0, 4.0, 6)]
     assert [(r.open, r.close) for r in rollup.daily_versions(clean).collect()] == [(6.0, 4.0)]
+
+
+def test_momentum_reads_the_bars_once(spark):
+    daily = rollup.drop_incomplete_days(rollup.daily_ohlcv(clean_minute_bars(read_table(spark, data_dir("sf0.001"), "minute_bars"))))
+    plan = _plan(strategies.backtest_momentum(daily))
+    assert "EqualTo(symbol,001)" not in plan and "(symbol#" not in "".join(x for x in plan.splitlines() if "FileScan" in x).split("DataFilters")[-1]
