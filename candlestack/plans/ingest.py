@@ -41,6 +41,7 @@ class IngestResult:
     lines: DataFrame
     summary: DataFrame
     symbol_map: DataFrame | None
+    marks: DataFrame
 
 
 def plan_run(
@@ -70,6 +71,15 @@ class PreparedRun:
     as_of: dt.datetime
     plan: DataFrame
     lines: DataFrame
+    marks: DataFrame
+
+    @property
+    def marks_after(self) -> DataFrame:
+        """High-water marks of the store once it holds the new lines."""
+        kept = self.marks.join(self.created.select("symbol").distinct(), "symbol", "left_anti")
+        return kept.unionByName(high_water_marks(self.lines)).groupBy("symbol").agg(
+            F.max("last_ts").alias("last_ts"), F.sum("lines").alias("lines"), F.max("max_line_no").alias("max_line_no")
+        )
 
     @property
     def created(self) -> DataFrame:
@@ -91,18 +101,19 @@ def prepare_run(
     as_of: dt.datetime,
     work_dir: str,
     default_start: dt.date = DEFAULT_START,
+    marks: DataFrame | None = None,
 ) -> PreparedRun:
     """Plan the run and number its new lines, staged under ``work_dir``.
 
     Both are computed from the store they will change, so they are written
-    out before anything touches the store.
+    out before anything touches the store.  Pass the store's ``marks`` if they are known.
     """
-    marks = stage(high_water_marks(store.read()), f"{work_dir}/marks")
+    marks = stage(high_water_marks(store.read()) if marks is None else marks, f"{work_dir}/marks")
     _, plan = plan_run(store, listings, category_docs, as_of, default_start, marks=marks)
     plan = stage(plan, f"{work_dir}/plan")
     selected = select_planned_bars(answers_reload(batches, plan), plan, run_id)
     lines = stage(new_stored_lines(selected, marks, run_id), f"{work_dir}/lines")
-    return PreparedRun(run_id, as_of, plan, lines)
+    return PreparedRun(run_id, as_of, plan, lines, marks)
 
 
 def apply_created(store: MinuteStore, run: PreparedRun) -> None:
@@ -129,6 +140,7 @@ def ingest_minute_bars(
     work_dir: str,
     symbol_map_path: str | None = None,
     default_start: dt.date = DEFAULT_START,
+    marks: DataFrame | None = None,
 ) -> IngestResult:
     """Apply one run's delivered bars to the store.
 
@@ -137,16 +149,17 @@ def ingest_minute_bars(
     ``append``.  All lines of the run appear in one step, so a stopped run leaves
     the store as it was.  Planning from the store makes a repeated run write
     nothing twice: a symbol that already received its lines is then current or
-    has no bars in range.
+    has no bars in range.  The result has the store's high-water ``marks`` after the
+    run; given to the next run, they save it a pass over the stored lines.
     """
     symbol_map = None
     if symbol_map_path is not None:
         symbol_map = export_symbol_map(symbol_name_map(listings), symbol_map_path)
-    run = prepare_run(store, batches, listings, category_docs, run_id, as_of, work_dir, default_start)
+    run = prepare_run(store, batches, listings, category_docs, run_id, as_of, work_dir, default_start, marks)
     summary = stage(update_summary(run.plan, run.lines.select("symbol")), f"{work_dir}/summary")
     if not run.lines.isEmpty():
         store.write(added=run.appended, history=run.created)
-    return IngestResult(run_id, as_of, run.plan, run.lines.select(*MINUTE_BAR_COLUMNS), summary, symbol_map)
+    return IngestResult(run_id, as_of, run.plan, run.lines.select(*MINUTE_BAR_COLUMNS), summary, symbol_map, run.marks_after)
 
 
 def upsert_delivered_days(store: MinuteStore, batches: DataFrame, work_dir: str) -> DataFrame:
@@ -198,7 +211,8 @@ def replay_runs(
 
     Each run plans from the store the previous one left, so a symbol whose
     response was broken or empty is caught up by a later run's range.  The
-    loop is over run ids only; each run is one distributed ingest.
+    loop is over run ids only; each run is one distributed ingest.  The stored
+    lines are read once: each run hands its high-water marks on to the next.
     """
     runs = (
         fetch_runs.filter((F.col("started_at") >= ntz_literal(after)) & (F.col("status") != "failed"))
@@ -206,11 +220,11 @@ def replay_runs(
         .orderBy("started_at", "run_id")
         .collect()
     )
-    done = []
+    done, marks = [], None
     for r in runs:
-        ingest_minute_bars(
-            store, batches, listings, category_docs, int(r["run_id"]), r["started_at"], f"{work_dir}/{r['run_id']}"
-        )
+        marks = ingest_minute_bars(
+            store, batches, listings, category_docs, int(r["run_id"]), r["started_at"], f"{work_dir}/{r['run_id']}", marks=marks
+        ).marks
         done.append(int(r["run_id"]))
     return done
 

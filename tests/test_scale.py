@@ -43,3 +43,14 @@ def test_momentum_reads_the_bars_once(spark):
     daily = rollup.drop_incomplete_days(rollup.daily_ohlcv(clean_minute_bars(read_table(spark, data_dir("sf0.001"), "minute_bars"))))
     plan = _plan(strategies.backtest_momentum(daily))
     assert "EqualTo(symbol,001)" not in plan and "(symbol#" not in "".join(x for x in plan.splitlines() if "FileScan" in x).split("DataFilters")[-1]
+
+
+def test_marks_handed_to_the_next_run_are_those_of_the_store(spark):
+    d = data_dir("sf0.001")
+    store = MinuteStore(spark, new_work_dir(spark, "store")).adopt(f"{d}/minute_bars.parquet")
+    tables = [read_table(spark, d, t) for t in ("fetch_batches", "listings", "category_docs")]
+    runs = read_table(spark, d, "fetch_runs").where("started_at >= timestamp_ntz'2026-12-17' and status <> 'failed'").orderBy("started_at").take(2)
+    marks = None
+    for r in runs:
+        marks = ingest.ingest_minute_bars(store, *tables, r.run_id, r.started_at, new_work_dir(spark, "run"), None, DEFAULT_START, marks).marks
+        assert sorted(rows_of_spark(marks)) == sorted(rows_of_spark(high_water_marks(store.read())))
