@@ -28,6 +28,7 @@ def with_sequence(
     partition_by: Sequence[str] = (),
     start: int | str = 1,
     bucket: Column | None = None,
+    distinct: bool = False,
 ) -> DataFrame:
     """Add ``out_col`` = start, start + 1, ... in ``order_by`` order within ``partition_by``.
 
@@ -36,26 +37,25 @@ def with_sequence(
     ``start`` is a number or the name of a column that is constant within a
     group (for example the largest line number already stored).  ``order_by``
     should be a total order within a group for the numbering to be unique.
+    With ``distinct``, copies of a row are dropped first, in the same shuffle.
     """
-    keys = list(partition_by)
-    b = bucket if bucket is not None else F.lit(0)
-    rows = df.withColumn("_seq_bucket", b)
-    counts = rows.groupBy(*keys, "_seq_bucket").agg(F.count(F.lit(1)).alias("_seq_cnt"))
-    earlier = Window.partitionBy(*keys).orderBy("_seq_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    join_cols = [*keys, "_seq_bucket"]
-    offsets = counts.select(
-        *[F.col(c).alias(f"_seq_k_{i}") for i, c in enumerate(join_cols)],
-        F.coalesce(F.sum("_seq_cnt").over(earlier), F.lit(0)).alias("_seq_before"),
-    )
-    within = Window.partitionBy(*join_cols).orderBy(*_cols(order_by))
-    ranked = rows.withColumn("_seq_rank", F.row_number().over(within))
-    # Null-safe keys: rows whose group or bucket is null are numbered too.
-    cond = [ranked[c].eqNullSafe(offsets[f"_seq_k_{i}"]) for i, c in enumerate(join_cols)]
+    # As fields of a struct, null groups and buckets equal each other, so that rows whose group or bucket is
+    # null are numbered too, and the window and the join share one shuffle and sort.
+    bucket_key = F.struct(*[F.col(c) for c in partition_by], (bucket if bucket is not None else F.lit(0)).alias("_seq_bucket"))
+    rows = df.withColumn("_seq_key", bucket_key)
+    if distinct:
+        rows = rows.repartition("_seq_key").distinct()
+    counts = rows.groupBy("_seq_key").agg(F.count(F.lit(1)).alias("_seq_cnt"))
+    groups = [F.col("_seq_key")[c] for c in partition_by]
+    earlier = Window.partitionBy(*groups).orderBy(F.col("_seq_key")["_seq_bucket"]).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_seq_key", F.coalesce(F.sum("_seq_cnt").over(earlier), F.lit(0)).alias("_seq_before"))
+    within = Window.partitionBy("_seq_key").orderBy(*_cols(order_by))
     first = F.lit(start) if isinstance(start, int) else F.col(start)
     return (
-        ranked.join(offsets, cond)
+        rows.withColumn("_seq_rank", F.row_number().over(within))
+        .join(offsets, "_seq_key")
         .withColumn(out_col, (F.col("_seq_before") + F.col("_seq_rank") - 1 + first).cast("bigint"))
-        .drop("_seq_bucket", "_seq_rank", "_seq_before", *[f"_seq_k_{i}" for i in range(len(join_cols))])
+        .drop("_seq_key", "_seq_rank", "_seq_before")
     )
 
 

@@ -82,9 +82,9 @@ def _fields(*columns: str) -> Column:
 def minute_csv_lines(bars: DataFrame) -> DataFrame:
     """Lines of one ``{symbol}_min.csv`` text per symbol, numbered from 1 (the header)."""
     # Copies of a line are identical rows; distinct over the exported columns keeps one.
-    distinct = bars.select("symbol", "line_no", "ts", "open", "high", "low", "close", "volume", "amount").distinct()
+    exported = bars.select("symbol", "line_no", "ts", "open", "high", "low", "close", "volume", "amount")
     numbered = with_sequence(
-        distinct, ["line_no"], "_out_line", partition_by=["symbol"], start=2, bucket=line_block()
+        exported, ["line_no"], "_out_line", partition_by=["symbol"], start=2, bucket=line_block(), distinct=True
     )
     data = numbered.select(
         F.concat(F.col("symbol"), F.lit("_min.csv")).alias("file_name"),
@@ -97,7 +97,7 @@ def minute_csv_lines(bars: DataFrame) -> DataFrame:
             _fields("amount"),
         ).alias("line"),
     )
-    headers = distinct.select("symbol").distinct().select(
+    headers = bars.select("symbol").distinct().select(
         F.concat(F.col("symbol"), F.lit("_min.csv")).alias("file_name"),
         F.lit(1).cast("bigint").alias("line_no"),
         F.lit(MINUTE_CSV_HEADER).alias("line"),

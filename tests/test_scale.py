@@ -54,3 +54,10 @@ def test_marks_handed_to_the_next_run_are_those_of_the_store(spark):
     for r in runs:
         marks = ingest.ingest_minute_bars(store, *tables, r.run_id, r.started_at, new_work_dir(spark, "run"), None, DEFAULT_START, marks).marks
         assert sorted(rows_of_spark(marks)) == sorted(rows_of_spark(high_water_marks(store.read())))
+
+
+def test_exported_lines_are_shuffled_once(spark):
+    bars = read_table(spark, data_dir("sf0.001"), "minute_bars")
+    plan = _plan(minute_csv_lines(bars))
+    assert sum("Exchange hashpartitioning" in x and "close#" in x for x in plan.splitlines()) == 0
+    assert plan.count("REPARTITION_BY_COL") <= 2  # the lines, and the same shuffle again for their counts
