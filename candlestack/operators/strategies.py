@@ -49,7 +49,6 @@ def _month_ends(daily: DataFrame, index: str) -> DataFrame:
     Months without a bar keep the close before them.
     """
     closes = daily.groupBy("symbol", F.trunc("trade_date", "month").alias("month")).agg(F.max_by("close", "trade_date").alias("close"))
-    # Without a filter on symbols, which Spark would move down to the bars, both uses share one pass over them.
     last = closes.agg(F.max(F.when(F.col("symbol") != index, F.col("month")))).scalar()
     known = closes.withColumn("last", last).filter("month <= last")
     following = F.lead("month").over(Window.partitionBy("symbol").orderBy("month"))

@@ -2,7 +2,10 @@
 
 import datetime as dt
 
+import pytest
+
 from candlestack.functions.timestamps import DEFAULT_START
+from candlestack.jobs import research
 from candlestack.operators import rollup, strategies
 from candlestack.operators.incremental import high_water_marks
 from candlestack.operators.quality import clean_minute_bars
@@ -40,6 +43,7 @@ def test_open_and_close_follow_time_then_line_number(spark):
 
 
 def test_momentum_reads_the_bars_once(spark):
+    # Needed for one pass, but no proof of it: Spark may still run the rollup twice.
     daily = rollup.drop_incomplete_days(rollup.daily_ohlcv(clean_minute_bars(read_table(spark, data_dir("sf0.001"), "minute_bars"))))
     plan = _plan(strategies.backtest_momentum(daily))
     assert "EqualTo(symbol,001)" not in plan and "(symbol#" not in "".join(x for x in plan.splitlines() if "FileScan" in x).split("DataFilters")[-1]
