@@ -65,3 +65,9 @@ def test_exported_lines_are_shuffled_once(spark):
     plan = _plan(minute_csv_lines(bars))
     assert sum("Exchange hashpartitioning" in x and "close#" in x for x in plan.splitlines()) == 0
     assert plan.count("REPARTITION_BY_COL") <= 2  # the lines, and the same shuffle again for their counts
+
+
+@pytest.mark.parametrize("job", [research.daily_stock_screen, research.walk_forward_sma_crossover])
+def test_research_on_daily_bars_needs_no_sort_of_minute_rows(spark, job):
+    plan = _plan(job(spark, data_dir("sf0.001")))
+    assert not [x for x in plan.splitlines() if "SortAggregate" in x and "min_by(open" in x]
