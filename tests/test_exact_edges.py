@@ -1,9 +1,10 @@
 """Odd text, very large numbers and failures at the edges of the market operators; all inputs are invented."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from candlestack.functions import parse_bar_timestamp
-from candlestack.functions.timestamps import timestamp_format
+from candlestack.functions.timestamps import _other_notation, timestamp_format
 from candlestack.operators.indicators import ema
 from candlestack.operators.universe import filter_numeric_codes
 from candlestack.plans import ingest as P
@@ -63,3 +64,17 @@ def test_the_ingest_error_outlives_a_failed_rebuild(spark, monkeypatch):
     with pytest.raises(RuntimeError, match="no responses") as caught:
         P.daily_update(store, None, None, None, 1, None, "unused", "unused")
     assert str(caught.value.__cause__) == "no daily table"
+
+
+def test_usual_notations_read_like_the_general_rules(spark):
+    # Made-up times, most of them just beside a usual notation.
+    texts = [
+        "1.70418606e+18", "1.7e+18", "1.e+18", "9.9e+18", "1.704186060000001999e+18", "1.7041860600000019999e+18", "0.5e+18", "1.70418606E+18",
+        "1.70 18606e+18", "1.70418606 e+18", "1.-5e+18", "1.+5e+18", "1,70418606e+18", "1.7.4e+18", "1.7x4e+18", "-1.7e+18", "17.0e+17", ".5e+18",
+        "2024-01-02 09:01:00", "2024-01-02T09:01:00", "2024-02-30 09:01:00", "2024-01-02 24:01:00", "2024-01-02 09:01:0Z", "2024-01-02 09:01:+1",
+        "2024-01-02 09:01: 1", "2024-01-02 0a:01:00", "2024-01-02 09:01:00.5", "2024-1-02 09:01:000", "20-4-01-02 09:01:00", "2024-01-02", "1704-18606", "17041",
+    ]
+    rows = spark.createDataFrame([(t,) for t in texts], "ts string")
+    found = rows.select("ts", parse_bar_timestamp("ts").alias("fast"), _other_notation(F.trim("ts")).alias("general")).collect()
+    assert [r.ts for r in found if r.fast != r.general] == []
+    assert {r.ts for r in found if r.fast is not None} >= {"1.70418606e+18", "1.704186060000001999e+18", "2024-01-02 09:01:00", "17041"}
