@@ -36,8 +36,8 @@ def daily_ohlcv(
     symbol-day and task crosses the shuffle.
     """
     place = F.col("_place")
-    # Rows without a time form one null-date group per symbol that is dropped after the
-    # aggregate; filtering first would make Catalyst evaluate the time parse twice.
+    # Rows without a time form one null-date group per symbol that is dropped after the aggregate.  It is told
+    # by its count of times: Spark would move a filter on the date before the aggregate and parse each time twice.
     return (
         clean.withColumn("_place", _place_in_day(ts_col, line_col))
         .groupBy("symbol", F.to_date(ts_col).alias("trade_date"))
@@ -48,8 +48,10 @@ def daily_ohlcv(
             F.max_by("close", F.when(F.col("close").isNotNull(), place)).alias("close"),
             F.coalesce(F.sum("volume"), F.lit(0)).cast("bigint").alias("volume"),
             *also,
+            F.count(ts_col).alias("_timed"),
         )
-        .filter(F.col("trade_date").isNotNull())
+        .filter("_timed > 0")
+        .drop("_timed")
     )
 
 

@@ -71,3 +71,8 @@ def test_exported_lines_are_shuffled_once(spark):
 def test_research_on_daily_bars_needs_no_sort_of_minute_rows(spark, job):
     plan = _plan(job(spark, data_dir("sf0.001")))
     assert not [x for x in plan.splitlines() if "SortAggregate" in x and "min_by(open" in x]
+
+
+def test_times_are_parsed_once_for_each_line(spark):
+    clean = clean_minute_bars(read_table(spark, data_dir("sf0.001"), "minute_bars"))
+    assert _plan(rollup.daily_ohlcv(clean)).count("transform(") == 1
