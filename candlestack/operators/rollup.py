@@ -74,8 +74,8 @@ def daily_versions(clean: DataFrame) -> DataFrame:
         F.min_by("open", known("open")).alias("open"), F.min(known("open")).alias("opened"),
         F.max("high").alias("high"), F.min("low").alias("low"),
         F.max_by("close", known("close")).alias("close"), F.max(known("close")).alias("closed"),
-        F.sum("volume").alias("volume"),
-    ).filter("trade_date is not null")
+        F.sum("volume").alias("volume"), F.count("bar_ts").alias("timed"),
+    ).filter("timed > 0")  # as in daily_ohlcv, not a filter on the date
     w = Window.partitionBy("symbol", "trade_date").orderBy("load_run")
     so_far = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return runs.select(

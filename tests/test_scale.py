@@ -75,4 +75,5 @@ def test_research_on_daily_bars_needs_no_sort_of_minute_rows(spark, job):
 
 def test_times_are_parsed_once_for_each_line(spark):
     clean = clean_minute_bars(read_table(spark, data_dir("sf0.001"), "minute_bars"))
-    assert _plan(rollup.daily_ohlcv(clean)).count("transform(") == 1
+    for daily in (rollup.daily_ohlcv(clean), rollup.daily_versions(clean)):
+        assert _plan(daily).count("transform(") == 1
