@@ -14,11 +14,11 @@ from candlestack.operators.quality import clean_minute_bars, flag_invalid_bars
 from candlestack.operators.rollup import daily_ohlcv, drop_incomplete_days
 from candlestack.plans.daily import add_moving_averages
 from candlestack.schemas import DAILY_BAR_COLUMNS, DAILY_OHLCV_COLUMNS, MINUTE_BAR_SCHEMA
-from candlestack.sinks.daily import read_daily_bars, write_daily_bars
-from candlestack.sinks.store import read_if_written, stage
+from candlestack.sinks.store import stage
 from candlestack.streaming.changelog import ChangelogTable
 
 OHLCV_SCHEMA = "symbol string, trade_date date, open double, high double, low double, close double, volume bigint"
+DAILY_BAR_SCHEMA = f"{OHLCV_SCHEMA}, " + ", ".join(f"{c} double" for c in DAILY_BAR_COLUMNS[len(DAILY_OHLCV_COLUMNS) :])
 
 
 def read_line_stream(spark: SparkSession, path: str, files_per_batch: int = 1) -> DataFrame:
@@ -41,48 +41,44 @@ def _run(query_df: DataFrame, handler, checkpoint: str, once: bool = True) -> St
     return writer.start()
 
 
+def _daily_table(path: str) -> ChangelogTable:
+    return ChangelogTable(path, ["symbol", "trade_date"])
+
+
 def stream_daily_ohlcv(lines: DataFrame, out_path: str, checkpoint: str) -> StreamingQuery:
     """Keep daily OHLCV bars in a changelog table at ``out_path``."""
-    table = ChangelogTable(out_path, ["symbol", "trade_date"])
-    return _run(daily_ohlcv_updates(lines), table.write_batch, checkpoint)
+    return _run(daily_ohlcv_updates(lines), _daily_table(out_path).write_batch, checkpoint)
 
 
 def current_daily_ohlcv(spark: SparkSession, out_path: str) -> DataFrame:
     """Current daily OHLCV bars kept by :func:`stream_daily_ohlcv`."""
-    return ChangelogTable(out_path, ["symbol", "trade_date"]).current(spark, OHLCV_SCHEMA).select(*DAILY_OHLCV_COLUMNS)
+    return _daily_table(out_path).current(spark, OHLCV_SCHEMA).select(*DAILY_OHLCV_COLUMNS)
 
 
 class DailyBarsSink:
     """foreachBatch handler that keeps daily bars with averages current.
 
-    For the symbols a micro-batch touched, their stored OHLCV days are merged
-    with the updated ones, and their daily bars (incomplete days dropped,
-    averages recomputed over the whole history) replace the old partitions.
-    Other symbols are not read or written.
+    A micro-batch's changed OHLCV days are added to one changelog table.  The
+    averages of the symbols it touched are recomputed over their whole history, and
+    each of their daily bars from the first changed day on gets a new version in a
+    second one; earlier bars can't have changed.  So a micro-batch writes a few
+    files, however many symbols it touches, and mostly rows that are new.
     """
 
     def __init__(self, ohlcv_path: str, daily_path: str, work_dir: str):
-        self.ohlcv_path = ohlcv_path
-        self.daily_path = daily_path
+        self.ohlcv = _daily_table(ohlcv_path)
+        self.daily = _daily_table(daily_path)
         self.work_dir = work_dir
 
     def __call__(self, updates: DataFrame, batch_id: int) -> None:
         spark = updates.sparkSession
-        updates = stage(updates.select(*DAILY_OHLCV_COLUMNS), f"{self.work_dir}/updates-{batch_id}-{uuid.uuid4().hex}")
-        if updates.isEmpty():
-            return
-        touched = updates.select("symbol").distinct()
-        old = read_if_written(spark, self.ohlcv_path, OHLCV_SCHEMA).select(*DAILY_OHLCV_COLUMNS)
-        kept = old.join(touched, "symbol", "left_semi").join(updates, ["symbol", "trade_date"], "left_anti")
-        merged = stage(kept.unionByName(updates), f"{self.work_dir}/merged-{batch_id}-{uuid.uuid4().hex}")
-        (
-            merged.repartition("symbol")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("symbol")
-            .parquet(self.ohlcv_path)
-        )
-        write_daily_bars(add_moving_averages(drop_incomplete_days(merged)).select(*DAILY_BAR_COLUMNS), self.daily_path)
+        self.ohlcv.write_batch(updates.select(*DAILY_OHLCV_COLUMNS), batch_id)
+        changed = self.ohlcv.batch(spark, batch_id, OHLCV_SCHEMA)
+        since = changed.groupBy(F.col("symbol").alias("_touched")).agg(F.min("trade_date").alias("_since"))
+        since = stage(since, f"{self.work_dir}/since-{batch_id}-{uuid.uuid4().hex}")
+        history = self.ohlcv.current(spark, OHLCV_SCHEMA).join(since, F.col("symbol").eqNullSafe(F.col("_touched")))
+        daily = add_moving_averages(drop_incomplete_days(history))
+        self.daily.write_batch(daily.filter("trade_date >= _since").select(*DAILY_BAR_COLUMNS), batch_id)
 
 
 def stream_minute_to_daily(lines: DataFrame, ohlcv_path: str, daily_path: str, checkpoint: str, work_dir: str) -> StreamingQuery:
@@ -92,7 +88,7 @@ def stream_minute_to_daily(lines: DataFrame, ohlcv_path: str, daily_path: str, c
 
 def current_daily_bars(spark: SparkSession, daily_path: str) -> DataFrame:
     """Current daily bars with averages kept by :func:`stream_minute_to_daily`."""
-    return read_daily_bars(spark, daily_path)
+    return _daily_table(daily_path).current(spark, DAILY_BAR_SCHEMA).select(*DAILY_BAR_COLUMNS)
 
 
 def stream_invalid_counts(lines: DataFrame, out_path: str, checkpoint: str) -> StreamingQuery:

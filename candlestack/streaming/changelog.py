@@ -25,6 +25,10 @@ class ChangelogTable:
         """Write one micro-batch's updated rows into its own folder."""
         batch.write.mode("overwrite").parquet(f"{self.path}/mb={batch_id}")
 
+    def batch(self, spark: SparkSession, batch_id: int, schema: str) -> DataFrame:
+        """The rows that one micro-batch updated."""
+        return spark.read.schema(schema).parquet(f"{self.path}/mb={batch_id}")
+
     def current(self, spark: SparkSession, schema: str | None = None) -> DataFrame:
         """One row per key: its value from the latest micro-batch that changed it."""
         reader = spark.read

@@ -57,3 +57,21 @@ def test_stream_minute_to_daily_and_invalid_counts_equal_batch(spark):
     SB.stream_invalid_counts(SB.read_line_stream(spark, source), counts, new_work_dir(spark, "ckpt")).awaitTermination()
     want = [(r.symbol, r.bad_count) for r in invalid_bar_report(lines).collect()]
     assert [tuple(r) for r in SB.current_invalid_counts(spark, counts).collect()] == want
+
+
+def test_stored_daily_bars_grow_with_changed_days_not_with_symbols(spark):
+    # Made-up lines: 60 symbols with one bar a day for six days; the second micro-batch brings the last two days.
+    symbols = spark.range(60).select(F.format_string("%04d", "id").alias("symbol"))
+    days = spark.range(1, 7).select(F.col("id").alias("line_no"), F.format_string("2024-01-%02d 09:01:00", "id").alias("ts"))
+    prices = [F.lit(v).alias(c) for c, v in (("open", 10.0), ("high", 12.0), ("low", 9.0), ("close", 11.0))]
+    rest = [F.lit(5).cast("bigint").alias("volume"), F.lit(50.0).alias("amount"), F.lit(1).cast("bigint").alias("load_run")]
+    lines = symbols.crossJoin(days).select("symbol", "line_no", "ts", *prices, *rest)
+    ohlcv, daily = new_work_dir(spark, "ohlcv"), new_work_dir(spark, "daily")
+    SB.stream_minute_to_daily(
+        SB.read_line_stream(spark, _stage(spark, lines, [(1, 4), (5, 6)])), ohlcv, daily, new_work_dir(spark, "ckpt"), new_work_dir(spark, "work")
+    ).awaitTermination()
+    assert sorted(SB.current_daily_bars(spark, daily).collect()) == sorted(minute_to_daily(lines).collect())
+    for table in (ohlcv, daily):
+        files = [n for _, _, names in os.walk(local_path(table)) for n in names if n.endswith(".parquet")]
+        assert len(files) <= 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+        assert spark.read.parquet(table).count() == 60 * 6  # no bar before the first changed day is stored again
