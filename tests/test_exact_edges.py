@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from candlestack.functions import parse_bar_timestamp
 from candlestack.functions.timestamps import _other_notation, timestamp_format
+from candlestack.operators import rollup
 from candlestack.operators.indicators import ema
 from candlestack.operators.universe import filter_numeric_codes
 from candlestack.plans import ingest as P
@@ -78,3 +79,21 @@ def test_usual_notations_read_like_the_general_rules(spark):
     found = rows.select("ts", parse_bar_timestamp("ts").alias("fast"), _other_notation(F.trim("ts")).alias("general")).collect()
     assert [r.ts for r in found if r.fast != r.general] == []
     assert {r.ts for r in found if r.fast is not None} >= {"1.70418606e+18", "1.704186060000001999e+18", "2024-01-02 09:01:00", "17041"}
+
+
+def test_open_and_close_of_bars_with_odd_times_and_line_numbers(spark):
+    # Made-up bars: the first three days mix bars whose place fits into a BIGINT with others.
+    rows = [
+        ("A", "2024-01-02 09:00:00.5", 1, 1.0), ("A", "2024-01-02 09:00:00", 7, 2.0), ("A", "2024-01-02 09:00:00", 5, 3.0),
+        ("A", "2024-01-02 13:30:00", 8, 4.0), ("A", "2024-01-02 13:30:00.000001", 2, 5.0),
+        ("A", "2024-01-03 09:00:00", None, 6.0), ("A", "2024-01-03 09:00:00", 0, 7.0), ("A", "2024-01-03 09:00:00", 2**40, 8.0),
+        ("A", "2024-01-04 09:00:00", -1, 9.0), ("A", "2024-01-04 09:00:00", 3, 10.0), ("A", "2024-01-04 09:00:01", 2, 11.0),
+        ("A", "2024-01-05 09:00:00.25", 2, 12.0), ("A", "2024-01-05 09:00:00.75", 1, 13.0),
+    ]
+    bars = spark.createDataFrame(rows, "symbol string, ts string, line_no bigint, price double").selectExpr(
+        "symbol", "cast(ts as timestamp_ntz) as bar_ts", "line_no", "price as open", "price as high", "price as low", "price as close", "1L as volume"
+    )
+    got = {r.trade_date.day: (r.open, r.close) for r in rollup.daily_ohlcv(bars).collect()}
+    assert got == {2: (3.0, 5.0), 3: (6.0, 8.0), 4: (9.0, 11.0), 5: (12.0, 13.0)}
+    short = bars.select("open", rollup._short_place("bar_ts", "line_no").alias("place")).filter("place is not null")
+    assert sorted(r.open for r in short.collect()) == [2.0, 3.0, 4.0, 7.0, 10.0, 11.0]
